@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lookups with at most this many rows are broadcast whole.
@@ -61,13 +61,17 @@ def left_lookup(
     right_key: str,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     hot_share: float = DEFAULT_HOT_SHARE,
+    extra: Column | None = None,
 ) -> DataFrame:
-    """``left`` LEFT OUTER JOIN ``right`` ON left_key = right_key, skew-safe.
+    """``left`` LEFT OUTER JOIN ``right`` ON left_key = right_key [AND extra], skew-safe.
 
     Column names of the two sides must be disjoint.  Several matching lookup
-    rows multiply a left row, as in SQL.
+    rows multiply a left row, as in SQL.  ``extra`` is an additional join
+    condition over columns of both sides (for example a date range).
     """
     cond = F.col(left_key) == F.col(right_key)
+    if extra is not None:
+        cond = cond & extra
     if fits_broadcast(right, max_broadcast_rows):
         return left.join(F.broadcast(right), cond, "left")
 

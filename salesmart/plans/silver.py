@@ -72,6 +72,29 @@ def clean_products(raw: DataFrame) -> DataFrame:
     )
 
 
+SALES_COLUMNS = [
+    "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales",
+    "sls_quantity", "sls_price",
+]
+
+
+def sales_rules() -> dict[str, Column]:
+    """The cleaned value of each order-line column, as expressions over the raw columns."""
+    quantity = C.parse_unsigned("sls_quantity")
+    price = F.abs(C.parse_money("sls_price"))
+    return {
+        "sls_ord_num": C.blank_to_null("sls_ord_num"),
+        "sls_prd_key": C.blank_to_null("sls_prd_key"),
+        "sls_cust_id": C.parse_unsigned("sls_cust_id"),
+        "sls_order_dt": C.parse_compact_date("sls_order_dt"),
+        "sls_ship_dt": C.parse_compact_date("sls_ship_dt"),
+        "sls_due_dt": C.parse_compact_date("sls_due_dt"),
+        "sls_sales": C.repair_sales(C.parse_money("sls_sales"), quantity, price),
+        "sls_quantity": quantity,
+        "sls_price": price,
+    }
+
+
 def clean_sales(raw: DataFrame, keep_load_ts: bool = False) -> DataFrame:
     """Order lines with parsed ids, dates, quantity and money; amounts repaired.
 
@@ -79,19 +102,7 @@ def clean_sales(raw: DataFrame, keep_load_ts: bool = False) -> DataFrame:
     positive amount is kept even if it disagrees.  ``keep_load_ts`` keeps the
     landing timestamp for incremental and streaming loads.
     """
-    quantity = C.parse_unsigned("sls_quantity")
-    price = F.abs(C.parse_money("sls_price"))
-    cols = [
-        C.blank_to_null("sls_ord_num").alias("sls_ord_num"),
-        C.blank_to_null("sls_prd_key").alias("sls_prd_key"),
-        C.parse_unsigned("sls_cust_id").alias("sls_cust_id"),
-        C.parse_compact_date("sls_order_dt").alias("sls_order_dt"),
-        C.parse_compact_date("sls_ship_dt").alias("sls_ship_dt"),
-        C.parse_compact_date("sls_due_dt").alias("sls_due_dt"),
-        C.repair_sales(C.parse_money("sls_sales"), quantity, price).alias("sls_sales"),
-        quantity.alias("sls_quantity"),
-        price.alias("sls_price"),
-    ]
+    cols = [c.alias(n) for n, c in sales_rules().items()]
     if keep_load_ts:
         cols.append(F.col("load_ts"))
     return raw.select(*cols)
