@@ -8,6 +8,8 @@ unless a ``Warehouse`` is given.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +57,25 @@ class Context:
         return churn.ChurnRun(self.star.fact_sales)
 
 
+_shared: dict | None = None
+
+
+@contextmanager
+def shared_contexts() -> Iterator[None]:
+    """Within this block, jobs over the same folder reuse one Context (and so one
+    build of the layers); outside it every job builds its own."""
+    global _shared
+    _shared = {}
+    try:
+        yield
+    finally:
+        _shared = None
+
+
 def _ctx(spark: SparkSession, source_dir: str) -> Context:
-    return Context(spark, source_dir)
+    if _shared is None:
+        return Context(spark, source_dir)
+    return _shared.setdefault((id(spark), source_dir), Context(spark, source_dir))
 
 
 # --- warehouse refresh -------------------------------------------------------------

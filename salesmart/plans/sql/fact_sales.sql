@@ -1,0 +1 @@
+SELECT * FROM g_fact_sales

@@ -1,0 +1 @@
+SELECT * FROM g_report_customers_out

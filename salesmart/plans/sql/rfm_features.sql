@@ -1,0 +1 @@
+SELECT * FROM g_rfm
