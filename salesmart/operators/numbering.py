@@ -2,15 +2,17 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here rows are range-partitioned and sorted on the ordering columns, each row's
-position inside its partition is recorded while the sorted data is written to
-the shared checkpoint folder once, and a tiny table of per-partition row counts
-turns positions into global numbers.  The only full shuffle is the range sort.
+position inside its partition is recorded while the sorted data is written once
+as Parquet to the shared checkpoint folder, and a tiny table of per-partition
+row counts turns positions into global numbers.  The only full shuffle is the
+range sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,13 +42,17 @@ def dense_sequence(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(g).asc_nulls_first() for g in group_by] + list(order)
+    # The input is read twice: by the range boundary sampling and by the write.
+    # Keep it for those two passes instead of computing it twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.repartitionByRange(max(n, 1), *sort_cols)
+        kept.repartitionByRange(max(n, 1), *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)))
     )
-    stored = materialize(ranged)
+    stored = materialize(ranged, f"numbered-{name}")
+    kept.unpersist()
 
     # One row per (partition, group) piece: how many rows it holds and where it
     # starts.  At most partitions + groups rows, so it is broadcast.

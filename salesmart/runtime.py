@@ -42,11 +42,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/salesmart-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder and return the stored copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return the stored copy.
 
-    Used where a result is read more than once (numbering, model fitting) so
-    the plan above it runs once and survives the loss of executors.
+    Used where a result is read more than once (numbering, model fitting): the
+    plan above it runs once, and a lost executor re-reads the stored files
+    instead of recomputing from the raw extracts.  Parquet keeps the copy
+    columnar, so later scans read only the columns they need.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

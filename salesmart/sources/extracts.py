@@ -34,6 +34,20 @@ def _check_columns(name: str, found: T.StructType, declared: T.StructType) -> No
         raise SchemaMismatch(f"{name}: columns {got} do not match the declared schema {want}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an extract that arrives in fewer input splits than the cluster has cores.
+
+    Cleaning parses every text column, so it is CPU bound: a source landed as
+    one small file would otherwise be cleaned by a single task.  Sources with
+    enough splits (the normal case for large extracts) are left untouched and
+    cost no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def source_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{name}.{'parquet' if fmt == 'parquet' else 'csv'}")
 
@@ -46,12 +60,12 @@ def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
         found = spark.read.parquet(path).schema
         _check_columns(name, found, declared)
         df = spark.read.parquet(path)
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+        return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields]))
     if fmt == "csv":
         header = spark.read.option("header", True).csv(path).schema
         if [f.name.lower() for f in header.fields] != [f.name.lower() for f in declared.fields]:
             raise SchemaMismatch(f"{name}: CSV header {header.fieldNames()} does not match {declared.fieldNames()}")
-        return (
+        return spread(
             spark.read.schema(declared)
             .option("header", True)
             .option("enforceSchema", False)
