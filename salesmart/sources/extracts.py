@@ -71,7 +71,6 @@ def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
             .option("enforceSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", None)
             .option("emptyValue", "")
             .csv(path)
         )
