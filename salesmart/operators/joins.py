@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,23 +36,21 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
 def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
     """Non-NULL values of ``key`` holding at least ``share`` of the rows of ``df``.
 
-    Computed from a partially aggregated histogram; at most ``1 / share`` keys
-    can qualify, so the list reaching the driver is bounded.
+    One pass builds a partially aggregated key histogram (only the key column
+    is computed and read); the total and the hot keys both come from it.  At
+    most ``1 / share`` keys can qualify, so the list reaching the driver is
+    bounded.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    floor = max(1, math.ceil(share * total))
-    limit = int(1 / share) + 1
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= floor)
-        .limit(limit)
-        .collect()
-    )
-    return [r[key] for r in rows]
+    hist = df.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_hn")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = hist.agg(F.sum("_hn")).first()[0] or 0
+        if total == 0:
+            return []
+        floor = max(1, math.ceil(share * total))
+        rows = hist.where(F.col("_hk").isNotNull() & (F.col("_hn") >= floor)).limit(int(1 / share) + 1).collect()
+        return [r["_hk"] for r in rows]
+    finally:
+        hist.unpersist()
 
 
 def left_lookup(

@@ -34,16 +34,28 @@ def _check_columns(name: str, found: T.StructType, declared: T.StructType) -> No
         raise SchemaMismatch(f"{name}: columns {got} do not match the declared schema {want}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an extract that arrives in fewer input splits than the cluster has cores.
+# Extracts smaller than this are cleaned fast enough by one task.
+SPREAD_MIN_BYTES = 512 * 1024
 
-    Cleaning parses every text column, so it is CPU bound: a source landed as
-    one small file would otherwise be cleaned by a single task.  Sources with
-    enough splits (the normal case for large extracts) are left untouched and
-    cost no shuffle.
+
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Spread a sizeable extract that arrives in fewer input splits than the cluster has cores.
+
+    Cleaning parses every text column, so it is CPU bound: a large source landed
+    as one file would otherwise be cleaned by a single task.  Sources with
+    enough splits (the normal case for large extracts) and small sources are
+    left untouched and cost no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and _input_bytes(spark, path) >= SPREAD_MIN_BYTES:
         return df.repartition(cores)
     return df
 
@@ -60,7 +72,7 @@ def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
         found = spark.read.parquet(path).schema
         _check_columns(name, found, declared)
         df = spark.read.parquet(path)
-        return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields]))
+        return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields]), path)
     if fmt == "csv":
         header = spark.read.option("header", True).csv(path).schema
         if [f.name.lower() for f in header.fields] != [f.name.lower() for f in declared.fields]:
@@ -72,7 +84,8 @@ def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", "")
-            .csv(path)
+            .csv(path),
+            path,
         )
     raise ValueError(f"unsupported extract format {fmt!r}")
 
