@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import approx, churn, layers, marts, quality, refresh, reports
 from salesmart.plans.layers import DEFAULT_AS_OF
-from salesmart.sources.extracts import read_extracts, read_role_grants
+from salesmart.sources.extracts import read_extract, read_role_grants, source_path
+from salesmart.sources.schemas import RAW_SCHEMAS
 from salesmart.sources.warehouse import Warehouse
 
 DEFAULT_ROLE = "emea_sales"
@@ -33,11 +34,13 @@ class Context:
         self.as_of = as_of
 
     @cached_property
-    def raw(self) -> dict[str, DataFrame]:
-        return read_extracts(self.spark, self.source_dir)
+    def raw(self) -> layers.LazyTables:
+        return layers.LazyTables(
+            RAW_SCHEMAS, lambda name: read_extract(self.spark, source_path(self.source_dir, name), name)
+        )
 
     @cached_property
-    def silver(self) -> dict[str, DataFrame]:
+    def silver(self) -> layers.LazyTables:
         return layers.build_silver(self.raw, self.as_of)
 
     @cached_property

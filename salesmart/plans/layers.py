@@ -8,6 +8,7 @@ the fact and every report built from one ``Star`` share the same keys.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,33 @@ from salesmart.plans import star
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 
+class LazyTables(Mapping):
+    """Tables by name, each defined on first use and then reused.
+
+    Defining a DataFrame costs driver time (file listing, footer reads,
+    analysis of the cleaning expressions); a job that needs one table should
+    not pay for all of them.
+    """
+
+    def __init__(self, names: Iterable[str], build: Callable[[str], DataFrame]):
+        self._names = list(names)
+        self._build = build
+        self._made: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._made:
+            self._made[name] = self._build(name)
+        return self._made[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 @dataclass
 class Star:
     dim_customers: DataFrame
@@ -28,8 +56,9 @@ class Star:
     fact_sales: DataFrame
 
 
-def build_silver(raw: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
-    return {name: S.clean_table(name, df, as_of) for name, df in raw.items()}
+def build_silver(raw: Mapping[str, DataFrame], as_of) -> Mapping[str, DataFrame]:
+    """The cleaned tables over ``raw``, each defined when first used."""
+    return LazyTables(raw, lambda name: S.clean_table(name, raw[name], as_of))
 
 
 def build_star(silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Star:

@@ -69,9 +69,8 @@ def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
     declared = RAW_SCHEMAS[name] if name in RAW_SCHEMAS else ROLE_GRANTS_SCHEMA
     if fmt == "parquet":
         # The footer alone gives the file's schema; no data is read here.
-        found = spark.read.parquet(path).schema
-        _check_columns(name, found, declared)
         df = spark.read.parquet(path)
+        _check_columns(name, df.schema, declared)
         return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields]), path)
     if fmt == "csv":
         header = spark.read.option("header", True).csv(path).schema
