@@ -2,8 +2,9 @@
 
 Every table lives under ``<root>/<layer>/<table>/`` as a series of version
 folders.  A write goes to a new version folder; the version becomes visible
-only when Spark's job commit has written its ``_SUCCESS`` marker, and readers
-always take the newest committed version.  A write that stops half way
+only when Spark's job commit has written its ``_SUCCESS`` marker.  A version
+either holds the whole table or adds rows to the one before it; readers take
+the newest committed whole version and the committed additions after it.  A write that stops half way
 (lost driver, killed job) therefore never becomes visible, and rerunning the
 refresh from the sources brings every table back to a consistent state.
 
@@ -62,22 +63,34 @@ class Warehouse:
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def current_version(self, layer: str, name: str) -> str | None:
-        """Folder of the newest committed version, or None."""
+    def versions(self, layer: str, name: str) -> list[str]:
+        """Folders of the table's current rows, oldest first: the newest committed
+        full version and the committed additions after it."""
         base = self.table_dir(layer, name)
+        found = []
         for v in reversed(self._children(base)):
-            if v.startswith("v=") and self._committed(f"{base}/{v}"):
-                return f"{base}/{v}"
-        return None
+            if not (v.startswith("v=") and self._committed(f"{base}/{v}")):
+                continue
+            found.append(f"{base}/{v}")
+            if not v.endswith("-add"):
+                break
+        return found[::-1]
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.current_version(layer, name) is not None
+        return bool(self.versions(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        path = self.current_version(layer, name)
-        if path is None:
+        paths = self.versions(layer, name)
+        if not paths:
             raise TableNotFound(f"{layer}.{name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
+
+    def _write(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None, suffix: str) -> str:
+        if schema is not None:
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        path = f"{self.table_dir(layer, name)}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}{suffix}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
 
     def replace(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None = None) -> str:
         """Fully replace a table with ``df``; the new content appears atomically.
@@ -85,11 +98,18 @@ class Warehouse:
         With ``schema`` the rows are written in that column order and type, so
         the table keeps its declared schema whatever the producing plan.
         """
-        if schema is not None:
-            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        path = f"{self.table_dir(layer, name)}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        return self._write(df, layer, name, schema, "")
+
+    def add(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None = None) -> str:
+        """Add the rows of ``df`` to a table as one atomic version.
+
+        Only the new rows are written; readers see them together with the
+        table's current rows once the write has committed.  ``schema`` defaults
+        to the table's current schema, so added rows always line up with it.
+        """
+        if schema is None and self.exists(layer, name):
+            schema = self.read(layer, name).schema
+        return self._write(df, layer, name, schema, "-add")
 
     # --- bucketed tables -------------------------------------------------------------
     # A bucketed table keeps its rows in hash buckets of a key.  Each write is a

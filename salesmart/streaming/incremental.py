@@ -112,11 +112,13 @@ def incremental_refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_
     """Update silver and gold after new order lines land, ending equal to a full refresh.
 
     New lines are those with a load_ts after the newest one in bronze; only they
-    are cleaned and appended.  The small sources are reloaded in full.  The
-    dimensions are rebuilt; when they come out unchanged, only the new lines
-    are keyed and appended to the fact, otherwise (keys may have shifted) the
-    fact is rebuilt from the cleaned sales with the new dimensions, and stored
-    churn scores are recomputed so that they carry the new keys.
+    are cleaned and added to bronze and silver, each as an added version, so
+    the write costs the new lines rather than the table.  The small sources are
+    reloaded in full.  The dimensions are rebuilt; when they come out unchanged,
+    only the new lines are keyed and added to the fact, otherwise (keys may
+    have shifted) the fact is rebuilt from the cleaned sales with the new
+    dimensions, and stored churn scores are recomputed so that they carry the
+    new keys.  A refresh stopped half way is repaired by a full refresh.
     """
     if not wh.exists("bronze", "crm_sales_details"):
         refresh.refresh(spark, wh, source_dir, as_of)
@@ -133,13 +135,10 @@ def incremental_refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_
             continue
         wh.replace(raw[name], "bronze", name, RAW_SCHEMAS[name])
         wh.replace(S.clean_table(name, wh.read("bronze", name), as_of), "silver", name, silver_schema(spark, name))
-    old_silver_sales = wh.read("silver", "crm_sales_details")
-    wh.replace(old_bronze.unionByName(arrived), "bronze", "crm_sales_details", RAW_SCHEMAS["crm_sales_details"])
+    arrived = materialize(arrived.select(*RAW_SCHEMAS["crm_sales_details"].fieldNames()), "arrived-lines")
+    wh.add(arrived, "bronze", "crm_sales_details", RAW_SCHEMAS["crm_sales_details"])
     new_lines = S.clean_sales(arrived)
-    wh.replace(
-        old_silver_sales.unionByName(new_lines), "silver", "crm_sales_details",
-        silver_schema(spark, "crm_sales_details"),
-    )
+    wh.add(new_lines, "silver", "crm_sales_details", silver_schema(spark, "crm_sales_details"))
 
     silver = {name: wh.read("silver", name) for name in SOURCE_TABLES}
     old_dc, old_dp = wh.read("gold", "dim_customers"), wh.read("gold", "dim_products")
@@ -147,8 +146,7 @@ def incremental_refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_
     dp = star.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     unchanged = _same_rows(dc, old_dc) and _same_rows(dp, old_dp)
     if unchanged:
-        fact = wh.read("gold", "fact_sales").unionByName(star.fact_sales(new_lines, old_dp, old_dc))
-        wh.replace(fact, "gold", "fact_sales")
+        wh.add(star.fact_sales(new_lines, old_dp, old_dc), "gold", "fact_sales")
     else:
         wh.replace(dc, "gold", "dim_customers")
         wh.replace(dp, "gold", "dim_products")

@@ -112,3 +112,16 @@ def test_empty_table_reads_as_empty(spark):
     wh = _warehouse(spark)
     df = incremental.read_merged_sales(wh)
     assert df.columns == incremental.MERGED_COLUMNS and df.count() == 0
+
+
+def test_added_versions_are_read_until_the_next_whole_version(spark):
+    wh = _warehouse(spark)
+    wh.replace(spark.range(3), "gold", "t")
+    wh.add(spark.range(10, 12), "gold", "t")
+    # A write that never committed (no success marker) stays invisible.
+    unfinished = f"{wh.table_dir('gold', 't')}/v={'9' * 20}-00000000-add"
+    spark.range(100, 105).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    assert sorted(r.id for r in wh.read("gold", "t").collect()) == [0, 1, 2, 10, 11]
+    wh.replace(spark.range(20, 21), "gold", "t")
+    wh.add(spark.range(30, 31), "gold", "t")
+    assert sorted(r.id for r in wh.read("gold", "t").collect()) == [20, 30]
