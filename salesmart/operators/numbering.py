@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_broadcast
 from salesmart.runtime import materialize
 
 _PID = "_seq_pid"
@@ -31,6 +32,7 @@ def dense_sequence(
     name: str,
     group_by: Sequence[str] = (),
     num_partitions: int | None = None,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``name`` numbering rows 1..n in ``order`` (within each ``group_by`` group).
 
@@ -55,7 +57,8 @@ def dense_sequence(
     kept.unpersist()
 
     # One row per (partition, group) piece: how many rows it holds and where it
-    # starts.  At most partitions + groups rows, so it is broadcast.
+    # starts.  At most partitions + groups rows: without groups that bound is
+    # the partition count; with groups it is checked before broadcasting.
     keys = [_PID, *group_by]
     pieces = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_first"))
     before = Window.partitionBy(*[F.col(g) for g in group_by]).orderBy(_PID).rowsBetween(
@@ -67,7 +70,8 @@ def dense_sequence(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_offset"),
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
-    joined = stored.join(F.broadcast(offsets), on=cond, how="inner")
+    small = not group_by or fits_broadcast(offsets, max_broadcast_rows)
+    joined = stored.join(F.broadcast(offsets) if small else offsets, on=cond, how="inner")
     return joined.select(
         *df.columns,
         (F.col("_o_offset") + F.col(_POS) - F.col("_o_first") + 1).cast("long").alias(name),

@@ -50,11 +50,14 @@ def test_left_lookup_extra_condition(spark):
 
 
 @pytest.mark.parametrize("groups", [(), ("g",)])
-def test_dense_sequence_matches_row_number(spark, groups):
+@pytest.mark.parametrize("max_broadcast_rows", [500_000, 0])
+def test_dense_sequence_matches_row_number(spark, groups, max_broadcast_rows):
     rows = [(i % 4, (i * 7919) % 1000, None if i % 13 == 0 else f"s{i % 50}") for i in range(2000)]
     df = spark.createDataFrame(rows, "g int, a int, b string").repartition(5)
     order = [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()]
-    got = dense_sequence(df, order, "n", group_by=list(groups), num_partitions=6)
+    got = dense_sequence(
+        df, order, "n", group_by=list(groups), num_partitions=6, max_broadcast_rows=max_broadcast_rows
+    )
     w = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
     want = df.withColumn("n", F.row_number().over(w).cast("long"))
     key = [*groups, "n"]
