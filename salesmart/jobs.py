@@ -185,6 +185,10 @@ def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.fact_sales_as_of_version(s["crm_sales_details"], s["crm_prd_info"])
 
 
+def product_margin_by_version_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.product_margin_by_version_monthly(fact_sales_as_of_version(spark, source_dir))
+
+
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _ctx(spark, source_dir).report_customers
 

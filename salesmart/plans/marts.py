@@ -404,3 +404,43 @@ def customer_360(customers: DataFrame, report_customers: DataFrame, scores: Data
         "customer_key", "customer_number", "country", "gender", age.alias("age"), "customer_segment",
         "total_sales", "total_orders", "last_order_date", "churn_probability", "risk_segment",
     )
+
+
+# --- margin at historical cost -----------------------------------------------------
+
+
+def product_margin_by_version_monthly(as_of_lines: DataFrame) -> DataFrame:
+    """Monthly sales, cost and margin per product number, each line costed at the
+    product version valid on its order date (``fact_sales_as_of_version``).
+
+    Product numbers group ignoring case.  Lines without an order date or
+    product number are left out; lines no version covers count as unpriced and
+    add to ``sales`` but not to ``priced_sales``, ``cost`` or ``margin``, so
+    ``margin_pct`` is the margin share of priced sales.  One partially
+    aggregated group-by, so a heavily sold product does not gather in one task.
+    """
+    lines = as_of_lines.where(F.col("order_date").isNotNull() & F.col("product_number").isNotNull())
+    priced = F.col("unit_cost").isNotNull()
+    cost = F.col("quantity").cast("decimal(10,0)") * F.col("unit_cost")
+    agg = lines.groupBy(
+        F.year("order_date").alias("year"),
+        F.month("order_date").alias("month"),
+        F.upper("product_number").alias("product_number"),
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~priced).alias("unpriced_lines"),
+        F.count_distinct("product_id").alias("versions"),
+        F.sum("sales_amount").cast(TOTAL).alias("sales"),
+        F.sum(F.when(priced, F.col("sales_amount"))).cast(TOTAL).alias("priced_sales"),
+        F.sum(cost).cast(TOTAL).alias("cost"),
+        F.sum("line_margin").cast(TOTAL).alias("margin"),
+    )
+    return agg.select(
+        "*",
+        F.when(
+            F.col("priced_sales") != 0,
+            F.round(F.lit(100.0) * F.col("margin").cast("double") / F.col("priced_sales").cast("double"), 2),
+        )
+        .cast("double")
+        .alias("margin_pct"),
+    )
