@@ -165,6 +165,10 @@ def country_normalization_review(spark: SparkSession, source_dir: str) -> DataFr
     return quality.country_normalization_review(_ctx(spark, source_dir).raw["erp_loc_a101"])
 
 
+def customer_country_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.customer_country_changes(_ctx(spark, source_dir).silver["erp_loc_a101"])
+
+
 # --- star schema and reports ---------------------------------------------------
 
 

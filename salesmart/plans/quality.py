@@ -124,6 +124,33 @@ def country_normalization_review(raw: DataFrame) -> DataFrame:
     )
 
 
+def customer_country_changes(locations: DataFrame) -> DataFrame:
+    """Cleaned location rows of every customer number holding more than one country.
+
+    Customer numbers compare ignoring case, as the customer dimension joins
+    them; a missing country counts as a value of its own.  Such customers
+    appear once per location row in the dimension, so each row is listed with
+    how many countries and rows its customer has.  The per-customer counts are
+    one partially aggregated group-by, and the rows are matched back with the
+    skew-safe lookup join, so a customer with very many rows stays spread out.
+    """
+    rows = locations.where(F.col("cid").isNotNull()).select(
+        F.upper("cid").alias("customer_number"), "cid", F.col("cntry").alias("country")
+    )
+    per_customer = (
+        rows.groupBy(F.col("customer_number").alias("_ck"))
+        .agg(
+            (F.count_distinct("country") + F.max(F.col("country").isNull().cast("int"))).alias("countries"),
+            F.count(F.lit(1)).alias("location_rows"),
+        )
+        .where(F.col("countries") > 1)
+    )
+    matched = left_lookup(rows, per_customer, "customer_number", "_ck")
+    return matched.where(F.col("_ck").isNotNull()).select(
+        "customer_number", "cid", "country", "countries", "location_rows"
+    )
+
+
 # --- violation counts --------------------------------------------------------------
 
 
