@@ -94,6 +94,20 @@ def upsert_sales(wh: Warehouse, landed_raw: DataFrame, buckets: int = MERGE_BUCK
     return read_merged_sales(wh, buckets)
 
 
+def compact_merged_sales(wh: Warehouse, buckets: int = MERGE_BUCKETS) -> DataFrame:
+    """Rewrite every bucket of the merged sales table as one replacing version.
+
+    Run now and then: readers then find each bucket in the newest version
+    instead of combining the additions of many batches.  The content is
+    unchanged and the rewrite is one atomic version.
+    """
+    current = wh.read_buckets("silver", MERGED_TABLE, BUCKET, buckets)
+    if current is not None:
+        rows = current.select(*MERGED_COLUMNS).withColumn(BUCKET, line_bucket(buckets))
+        wh.write_buckets(rows, "silver", MERGED_TABLE, BUCKET, replace=True)
+    return read_merged_sales(wh, buckets)
+
+
 def read_merged_sales(wh: Warehouse, buckets: int = MERGE_BUCKETS) -> DataFrame:
     """The merged sales table (empty before the first merge)."""
     df = wh.read_buckets("silver", MERGED_TABLE, BUCKET, buckets)

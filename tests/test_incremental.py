@@ -125,3 +125,14 @@ def test_added_versions_are_read_until_the_next_whole_version(spark):
     wh.replace(spark.range(20, 21), "gold", "t")
     wh.add(spark.range(30, 31), "gold", "t")
     assert sorted(r.id for r in wh.read("gold", "t").collect()) == [20, 30]
+
+
+def test_compaction_keeps_the_rows_and_closes_every_bucket(spark):
+    wh = _warehouse(spark)
+    for batch in BATCHES:
+        incremental.upsert_sales(wh, _raw(spark, batch), buckets=4)
+    before = _sorted(incremental.read_merged_sales(wh, buckets=4).toPandas())
+    after = incremental.compact_merged_sales(wh, buckets=4)
+    pd.testing.assert_frame_equal(_sorted(after.toPandas()), before)
+    pieces = wh.bucket_pieces("silver", incremental.MERGED_TABLE, 4)
+    assert all(len(p) == 1 and "-replace/" in p[0] for p in pieces.values())
