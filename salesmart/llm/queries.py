@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, packing, quality, token_counts, token_files
+from salesmart.llm import decontamination, language, packing, quality, token_counts, token_files, web_archive
 from salesmart.llm.encoding import tokenizer_file
 from salesmart.runtime import scratch_path
 
@@ -57,3 +57,20 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
     counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counted.select("*", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn languages from the labelled documents of three folds; predict every document's."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.identify(documents, language.fit(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archive packages and read their records back."""
+    target = scratch_path(spark, "web-archive")
+    written = web_archive.write_packages(_table(spark, folder, "pages"), target)
+    return web_archive.read_packages(spark, target, written).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
