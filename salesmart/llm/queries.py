@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, language, packing, quality, token_counts, token_files, web_archive
+from salesmart.llm import decontamination, language, line_dedup, packing, quality, similar_documents, token_counts, token_files, web_archive
 from salesmart.llm.encoding import tokenizer_file
 from salesmart.runtime import scratch_path
 
@@ -74,3 +74,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.read_packages(spark, target, written).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that occur earlier, exactly or but for one word."""
+    cleaned = line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+    return cleaned.select("document.doc_id", "text", "n_removed")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by at least 90 % common three-word shingles."""
+    return similar_documents.similar_documents(_table(spark, folder, "documents"), words_per_shingle=3, percent=90)
