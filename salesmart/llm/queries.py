@@ -12,7 +12,8 @@ from salesmart.llm.encoding import tokenizer_file
 from salesmart.runtime import scratch_path
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the folder."""
     # Workers import this package too; where it was not shipped to them, they look where the driver found it.
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -22,7 +23,7 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' tokens to sequence files; checksums of what the files hold."""
     target = scratch_path(spark, "tokens")
     written = token_files.write_token_files(
-        _table(spark, folder, "documents"), target, tokenizer_file("byte_bpe_50k.json"), end_id=2
+        read_table(spark, folder, "documents"), target, tokenizer_file("byte_bpe_50k.json"), end_id=2
     )
     return token_files.read_token_files(spark, target, written).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
@@ -31,7 +32,7 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
-    found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    found = decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -44,24 +45,24 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality measures and verdict of every document."""
-    judged = quality.judge(_table(spark, folder, "documents"))
+    judged = quality.judge(read_table(spark, folder, "documents"))
     return judged.select(F.col("document.doc_id").alias("doc_id"), *(c for c in judged.columns if c != "document"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in training sequences of 2,048 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
-    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    counted = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counted.select("*", (F.col("n_tokens") > 2048).alias("over_limit"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Learn languages from the labelled documents of three folds; predict every document's."""
-    documents = _table(spark, folder, "documents")
+    documents = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language.identify(documents, language.fit(documents.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -70,7 +71,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archive packages and read their records back."""
     target = scratch_path(spark, "web-archive")
-    written = web_archive.write_packages(_table(spark, folder, "pages"), target)
+    written = web_archive.write_packages(read_table(spark, folder, "pages"), target)
     return web_archive.read_packages(spark, target, written).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
@@ -78,10 +79,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without lines that occur earlier, exactly or but for one word."""
-    cleaned = line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
     return cleaned.select("document.doc_id", "text", "n_removed")
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by at least 90 % common three-word shingles."""
-    return similar_documents.similar_documents(_table(spark, folder, "documents"), words_per_shingle=3, percent=90)
+    return similar_documents.similar_documents(read_table(spark, folder, "documents"), words_per_shingle=3, percent=90)

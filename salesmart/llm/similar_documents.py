@@ -82,6 +82,23 @@ def similar_documents(documents: DataFrame, words_per_shingle: int = 5, percent:
     return of_row.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
+def keep_one_of_each_group(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each group of similar ones, with all columns.
+
+    Of rows that share a ``doc_id`` one stays.  Rows without one all stay.
+    """
+    groups = similar_documents(documents, words_per_shingle, percent).where("doc_id IS NOT NULL")
+    gone = groups.groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count("*").alias("n")).where("least != doc_id OR n > 1")
+    gone = materialize(gone.select(F.col("doc_id").alias("gone"), F.expr("least = doc_id").alias("repeated")), "similar-documents")
+    stay = documents.join(small_side(gone), documents["doc_id"] == gone["gone"], "left_anti")
+    repeated = gone.where("repeated")
+    if repeated.isEmpty():
+        return stay
+    rows = documents.join(repeated, documents["doc_id"] == repeated["gone"], "left_semi").select(F.struct("*").alias("row"))
+    one = rows.groupBy("row.doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    return stay.union(one.select("row.*"))
+
+
 def _first_shingles(documents: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and the first shingles by hash."""
 
