@@ -103,4 +103,7 @@ def judge(documents: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that break no rule, with all their columns."""
-    return judge(documents).where("kept").select("document.*")
+    # Numbering the rows keeps Spark from moving the filter below the measures, which it would then
+    # compute over and over: a filter is not moved past a column that depends on the row's place.
+    numbered = judge(documents).select("document", "kept", F.monotonically_increasing_id().alias("row"))
+    return numbered.where("kept").select("document.*")
