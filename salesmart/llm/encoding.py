@@ -23,11 +23,12 @@ _PARTS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 class ByteLevelEncoder:
     """Ids as a ``tokenizers`` file gives them for whole texts, without added special tokens."""
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._line_break = self._ids(["\n"])[0]
         self._known: dict[str, bytes] = {}
         self._max_words = max_words
 
@@ -37,17 +38,32 @@ class ByteLevelEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of ids (unsigned 32-bit, little-endian) per text."""
-        texts_parts = [_PARTS.findall(t) for t in texts]
-        new = list(set(chain.from_iterable(texts_parts)).difference(self._known))
-        if len(self._known) + len(new) > self._max_words:
-            self._known.clear()
-            new = list(set(chain.from_iterable(texts_parts)))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
-        ids = self._known.__getitem__
-        return [np.frombuffer(b"".join(map(ids, parts)), "<u4") for parts in texts_parts]
+        found = []
+        for at in range(0, len(texts), 500):
+            parts = [_PARTS.findall(t) for t in texts[at : at + 500]]
+            used = set(chain.from_iterable(parts))
+            new = used.difference(self._known)
+            if len(self._known) + len(new) > self._max_words:
+                self._known.clear()
+                new = used
+            self._learn(new)
+            ids = self._known.__getitem__
+            found += [np.frombuffer(b"".join(map(ids, p)), "<u4") for p in parts]
+        return found
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode words that follow one space many at a time, a line break between them: it stays a token of its own."""
+        plain = [w for w in new if w[0] == " " and not w[1:2].isspace() and len(w) > 1]
+        groups = [plain[i : i + 200] for i in range(0, len(plain), 200)]
+        for words, ids in zip(groups, self._ids(["\n".join(g) for g in groups])):
+            stops = [*(4 * np.flatnonzero(ids == self._line_break)).tolist(), 4 * len(ids)]
+            raw = ids.tobytes()
+            self._known.update(zip(words, (raw[a:b] for a, b in zip([0, *(s + 4 for s in stops)], stops))))
+        others = list(new.difference(plain))
+        self._known.update(zip(others, (x.tobytes() for x in self._ids(others))))
 
 
 @functools.lru_cache(maxsize=2)

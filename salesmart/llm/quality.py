@@ -103,7 +103,7 @@ def judge(documents: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that break no rule, with all their columns."""
-    # Numbering the rows keeps Spark from moving the filter below the measures, which it would then
-    # compute over and over: a filter is not moved past a column that depends on the row's place.
-    numbered = judge(documents).select("document", "kept", F.monotonically_increasing_id().alias("row"))
-    return numbered.where("kept").select("document.*")
+    # Spark would move a plain filter below the measures and compute them over and over.  It leaves a
+    # filter in place whose column depends on the row's number.
+    in_place = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return judge(documents).select("document", in_place.alias("kept")).where("kept").select("document.*")
