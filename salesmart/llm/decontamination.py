@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.runtime import materialize
+
 WINDOW_WORDS = 13
 #: Up to so many windows (of 13 words at most) are broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
@@ -64,7 +66,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     count as hits but are not listed.  An empty benchmark leaves all clean.
     """
     by = ["doc_id", "text_key"]
-    hits = find_windows(documents, benchmark_windows(benchmark)).distinct()
+    hits = materialize(find_windows(documents, benchmark_windows(benchmark)).distinct(), "benchmark-hits")
     hit_words = hits.select(*by, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at"))
     marks = hit_words.distinct().select(*by, F.lit(1).alias("hit"), F.lit(None).cast("string").alias("item"))
     named = hits.select(*by, F.explode("items").alias("item")).distinct().select(*by, F.lit(0).alias("hit"), "item")
