@@ -41,7 +41,8 @@ def count_tokens(documents: DataFrame, tokenizer: str, common_share: float = COM
 
     looked_up = words.join(common, "word", "left")
     in_common = looked_up.where("n_tokens IS NOT NULL").groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"))
-    frequencies = looked_up.where("n_tokens IS NULL").groupBy("word", "doc_id").agg(F.count("*").alias("frequency"))
+    # dealt by word once, for the frequencies and the join
+    frequencies = looked_up.where("n_tokens IS NULL").select("word", "doc_id").repartition("word").groupBy("word", "doc_id").agg(F.count("*").alias("frequency"))
     in_rare = frequencies.join(rare, "word").select("doc_id", (F.col("frequency") * F.col("rare_tokens")).alias("n_tokens"))
     sizes = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens"))
     no_bytes = F.lit(0).cast("long").alias("n_bytes")
