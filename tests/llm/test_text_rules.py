@@ -69,7 +69,7 @@ def brute_force(texts: dict, items: list[tuple]) -> dict:
 
 def test_contamination(spark, documents, texts):
     long, short = " ".join(texts[7].split()[3:25]), " ".join(texts[60].split()[100:104])
-    items = [(10, long.upper().replace("Ö", "ö").replace("É", "é")), (9, long), (3, short), (4, None), (5, "?!"), (6, "not in any text at all")]
+    items = [(10, re.sub("[a-z]+", lambda m: m[0].upper(), long)), (9, long), (3, short), (4, None), (5, "?!"), (6, "not in any text at all")]
     found = contamination(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
     expected = brute_force(texts, items)
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in found} == expected
