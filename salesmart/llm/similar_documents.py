@@ -27,7 +27,7 @@ from salesmart.llm.signature_tree import SignatureTree
 from salesmart.runtime import materialize
 
 #: A task compares so many sets at most in one tree; larger blocks are split.
-TASK_SETS = 1000
+TASK_SETS = 4000
 #: Sets of a large block that all others are compared with first.
 PIVOTS = 3
 
@@ -72,7 +72,8 @@ def similar_documents(documents: DataFrame, words_per_shingle: int = 5, percent:
     read = materialize(_first_shingles(documents, words_per_shingle, percent), "first-shingles")
     known = read.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = known.groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    nodes = materialize(known.join(first, "set_key").where("doc_id = node").select("node", "n_shingles", "first_shingles"), "distinct-sets")
+    copies = known.select("doc_id", "set_key").join(first, "set_key").where("doc_id != node").select("doc_id")
+    nodes = known.join(small_side(materialize(copies, "equal-sets")), "doc_id", "left_anti").withColumnRenamed("doc_id", "node")
     blocks = components(_rare_neighbours(nodes, percent))
     links = _links_in_blocks(documents, blocks, words_per_shingle, percent)
     joined = components(links).select("node", "component")
