@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 BITS = 2048
-FANOUT = 8
+FANOUT = 128
 
 
 class SignatureTree:
@@ -27,7 +27,7 @@ class SignatureTree:
         sizes = np.array([len(s) for s in sets])
         smallest = np.array([s[0] if len(s) else 0 for s in sets])
         groups = np.arange(len(sets)) if groups is None else np.asarray(groups)
-        self.order = np.lexsort((sizes, smallest, groups))  # similar sets often share their smallest hash
+        self.order = np.lexsort((smallest, sizes, groups))  # similar sets have similar sizes, so most nodes are ruled out by size
         self.sets = [sets[i] for i in self.order]
         self.percent = percent
         self.group = np.unique(groups[self.order], return_inverse=True)[1]
@@ -81,6 +81,8 @@ class SignatureTree:
         # an intersection i of sets of sizes x and y is large enough if 100 i >= percent (x + y - i)
         possible = (100 + self.percent) * most >= self.percent * (low[a] + low[others])
         possible &= (100 * high[a] >= self.percent * low[others]) & (100 * high[others] >= self.percent * low[a])
+        if level == 0:
+            possible &= self.group[others] != self.group[a]
         for b in others[possible].tolist():
             if self._connected(level, a, b):
                 continue

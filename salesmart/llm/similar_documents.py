@@ -27,7 +27,7 @@ from salesmart.llm.signature_tree import SignatureTree
 from salesmart.runtime import materialize
 
 #: A task compares so many sets at most in one tree; larger blocks are split.
-TASK_SETS = 4000
+TASK_SETS = 10_000
 #: Sets of a large block that all others are compared with first.
 PIVOTS = 3
 
