@@ -17,10 +17,10 @@ MONEY_TYPE = "decimal(10,2)"
 
 # Day-month-year with hyphens: day and month of one or two digits, a
 # four-digit year.  Two-digit years and other shapes are malformed.
-_DMY_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+_DMY_SHAPE = r"\A[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 # Compact sales dates: exactly eight digits, yyyyMMdd.
-_COMPACT_SHAPE = r"^[0-9]{8}$"
-_UNSIGNED_SHAPE = r"^[0-9]+$"
+_COMPACT_SHAPE = r"\A[0-9]{8}\z"
+_UNSIGNED_SHAPE = r"\A[0-9]+\z"
 
 # Code tables of the decoding rules, keyed by the trimmed upper-case code.
 MARITAL_STATUS_CODES = {"M": "Married", "S": "Single"}

@@ -105,8 +105,8 @@ def publish_gold(spark: SparkSession, source_dir: str, wh: Warehouse | None = No
 
 
 def validate_gold(spark: SparkSession, source_dir: str, wh: Warehouse | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    wh = wh or Warehouse(spark)
-    if not wh.exists("gold", "fact_sales"):
+    if wh is None:  # a given warehouse is judged as it is, missing tables included
+        wh = Warehouse(spark)
         refresh.refresh(spark, wh, source_dir, as_of)
     return spark.createDataFrame(refresh.validate_gold(wh).rows, refresh.VALIDATION_SCHEMA)
 
@@ -150,7 +150,7 @@ def clean_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.sales_quarantine(_ctx(spark, source_dir).raw["crm_sales_details"])
+    return quality.quarantine_sales(Warehouse(spark), _ctx(spark, source_dir).raw["crm_sales_details"])
 
 
 def customer_versions_history(spark: SparkSession, source_dir: str) -> DataFrame:

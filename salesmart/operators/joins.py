@@ -6,24 +6,17 @@ of such a key to one task.  ``left_lookup`` therefore
 
 * broadcasts the lookup when a bounded count proves it small, so the large
   side is never shuffled; otherwise
-* finds the hot keys of the large side from an aggregated key histogram,
-  joins their lines (and all NULL-key lines) against a broadcast of just the
-  matching lookup rows, and joins the remaining lines with a regular shuffle
-  join, then unions both parts.
+* leaves the join to adaptive execution, which splits the large side's oversized
+  partitions and repeats their lookup rows.  The large side is read once.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lookups with at most this many rows are broadcast whole.
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
-# A key holding at least this share of the large side's rows is "hot".
-DEFAULT_HOT_SHARE = 0.005
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
@@ -33,33 +26,12 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
-    """Non-NULL values of ``key`` holding at least ``share`` of the rows of ``df``.
-
-    One pass builds a partially aggregated key histogram (only the key column
-    is computed and read); the total and the hot keys both come from it.  At
-    most ``1 / share`` keys can qualify, so the list reaching the driver is
-    bounded.
-    """
-    hist = df.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_hn")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = hist.agg(F.sum("_hn")).first()[0] or 0
-        if total == 0:
-            return []
-        floor = max(1, math.ceil(share * total))
-        rows = hist.where(F.col("_hk").isNotNull() & (F.col("_hn") >= floor)).limit(int(1 / share) + 1).collect()
-        return [r["_hk"] for r in rows]
-    finally:
-        hist.unpersist()
-
-
 def left_lookup(
     left: DataFrame,
     right: DataFrame,
     left_key: str,
     right_key: str,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    hot_share: float = DEFAULT_HOT_SHARE,
     extra: Column | None = None,
 ) -> DataFrame:
     """``left`` LEFT OUTER JOIN ``right`` ON left_key = right_key [AND extra], skew-safe.
@@ -74,15 +46,4 @@ def left_lookup(
     if fits_broadcast(right, max_broadcast_rows):
         return left.join(F.broadcast(right), cond, "left")
 
-    hot = hot_keys(left, left_key, hot_share)
-    is_hot = F.col(left_key).isNull()
-    if hot:
-        is_hot = is_hot | F.col(left_key).isin(hot)
-    hot_right = right.where(F.col(right_key).isin(hot)) if hot else right.limit(0)
-    if not fits_broadcast(hot_right, max_broadcast_rows):
-        # Hot keys with many lookup rows each: let adaptive execution split
-        # the skewed partitions of the left side.
-        return left.join(right, cond, "left")
-    hot_part = left.where(is_hot).join(F.broadcast(hot_right), cond, "left")
-    cold_part = left.where(~is_hot).join(right.where(~F.col(right_key).isin(hot)) if hot else right, cond, "left")
-    return hot_part.unionByName(cold_part)
+    return left.join(right, cond, "left")

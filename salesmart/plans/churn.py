@@ -331,7 +331,8 @@ def classification_report(cm: DataFrame) -> DataFrame:
         " acc, n, 'macro avg', mp, mr, mf, n, 'weighted avg', wp, wr, wf, n) AS (label, precision, recall, f1, support)",
     )
     return stacked.select(
-        "model", "label", *[F.round(x, 3).cast("double").alias(x) for x in ("precision", "recall", "f1")],
+        "model", "label", # Floats miss exact halves by a trace; the first rounding restores them.
+        *[F.round(F.round(x, 12), 3).cast("double").alias(x) for x in ("precision", "recall", "f1")],
         F.col("support").cast("long").alias("support"),
     )
 

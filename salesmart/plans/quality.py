@@ -16,6 +16,7 @@ from salesmart.functions import cleansing as C
 from salesmart.functions import measures as M
 from salesmart.operators.joins import left_lookup
 from salesmart.plans import silver as S
+from salesmart.sources.warehouse import Warehouse, silver_schema
 
 TOTAL = M.TOTAL_TYPE
 
@@ -64,6 +65,14 @@ def sales_quarantine(raw: DataFrame) -> DataFrame:
     return split_sales(raw)[1]
 
 
+def quarantine_sales(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Store the passing lines as the cleaned sales table and the others as ``sales_quarantine``; returns the latter."""
+    passing, quarantined = split_sales(raw)
+    wh.replace(passing, "silver", "crm_sales_details", silver_schema(wh.spark, "crm_sales_details"))
+    wh.replace(quarantined, "silver", "sales_quarantine")
+    return wh.read("silver", "sales_quarantine")
+
+
 # --- histories --------------------------------------------------------------------
 
 

@@ -83,7 +83,8 @@ def product_totals(fact: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_quantity"),
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
-        F.round(F.avg(F.when(F.col("quantity") != 0, unit_price)), 1).cast("decimal(18,1)").alias("avg_selling_price"),
+        # Cut-off thirds miss exact halves by a trace; the first rounding restores them.
+        F.round(F.round(F.avg(F.when(F.col("quantity") != 0, unit_price)), 12), 1).cast("decimal(18,1)").alias("avg_selling_price"),
     )
 
 

@@ -85,10 +85,15 @@ class Warehouse:
             raise TableNotFound(f"{layer}.{name} has no committed version under {self.root}")
         return self.spark.read.parquet(*paths)
 
+    def _next_stamp(self, layer: str, name: str) -> int:
+        """The time, but later than every version there, should this clock be behind."""
+        stamps = [int(v[2:22]) for v in self._children(self.table_dir(layer, name)) if v[2:22].isdigit() and not v.startswith(f"v={'9' * 20}")]
+        return max([time.time_ns(), *(s + 1 for s in stamps)])
+
     def _write(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None, suffix: str) -> str:
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        path = f"{self.table_dir(layer, name)}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}{suffix}"
+        path = f"{self.table_dir(layer, name)}/v={self._next_stamp(layer, name):020d}-{uuid.uuid4().hex[:8]}{suffix}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -161,7 +166,7 @@ class Warehouse:
         files while a very large bucket is still written by several tasks.
         """
         kind = "replace" if replace else "add"
-        path = f"{self.table_dir(layer, name)}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{kind}"
+        path = f"{self.table_dir(layer, name)}/v={self._next_stamp(layer, name):020d}-{uuid.uuid4().hex[:8]}-{kind}"
         df.hint("rebalance", bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
         return path
 

@@ -122,34 +122,60 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def _mark(wh: Warehouse, complete: bool) -> None:
+    """Record whether the layers agree with each other."""
+    wh.replace(wh.spark.createDataFrame([(complete,)], "complete boolean"), "audit", "incremental_state")
+
+
+def _lines_not_in(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Lines of ``source`` beyond those stored, repeated lines counted.
+
+    Days (of load_ts) whose number of lines and sum of hashes agree are equal; only
+    the lines of other days are compared one by one.
+    """
+    columns = RAW_SCHEMAS["crm_sales_details"].fieldNames()
+    day = F.to_date("load_ts")
+
+    def digest(df: DataFrame) -> DataFrame:
+        hashes = F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+        return df.groupBy(day.alias("day")).agg(F.count("*").alias("n"), hashes.alias("hashes"))
+
+    changed = materialize(digest(source).exceptAll(digest(stored)).select("day"), "changed-days")
+    of_changed = lambda df: df.select(*columns).join(changed, day.eqNullSafe(changed["day"]), "left_semi")
+    return of_changed(source).exceptAll(of_changed(stored))
+
+
 def incremental_refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_of) -> DataFrame:
     """Update silver and gold after new order lines land, ending equal to a full refresh.
 
-    New lines are those with a load_ts after the newest one in bronze; only they
-    are cleaned and added to bronze and silver, each as an added version, so
+    New lines are those of the source that bronze lacks, whatever their load_ts;
+    only they are cleaned and added to bronze and silver, each as an added version, so
     the write costs the new lines rather than the table.  The small sources are
     reloaded in full.  The dimensions are rebuilt; when they come out unchanged,
     only the new lines are keyed and added to the fact, otherwise (keys may
     have shifted) the fact is rebuilt from the cleaned sales with the new
     dimensions, and stored churn scores are recomputed so that they carry the
-    new keys.  A refresh stopped half way is repaired by a full refresh.
+    new keys.  A refresh stopped half way leaves no record of its end; the next
+    one then rebuilds every layer.
     """
-    if not wh.exists("bronze", "crm_sales_details"):
+    columns = RAW_SCHEMAS["crm_sales_details"].fieldNames()
+    complete = all(wh.exists(layer, name) for layer, name in [("bronze", "crm_sales_details"), ("gold", "fact_sales")])
+    if complete and wh.exists("audit", "incremental_state"):
+        complete = wh.read("audit", "incremental_state").first()["complete"]
+    if not complete:
         refresh.refresh(spark, wh, source_dir, as_of)
+        _mark(wh, complete=True)
         return refresh.layer_counts(wh, layers=("silver", "gold"))
+    _mark(wh, complete=False)
     raw = read_extracts(spark, source_dir)
-    old_bronze = wh.read("bronze", "crm_sales_details")
-    high_water = old_bronze.agg(F.max("load_ts")).first()[0]
-    arrived = raw["crm_sales_details"]
-    if high_water is not None:
-        arrived = arrived.where(F.col("load_ts") > F.lit(high_water))
+    arrived = _lines_not_in(raw["crm_sales_details"], wh.read("bronze", "crm_sales_details"))
 
     for name in SOURCE_TABLES:
         if name == "crm_sales_details":
             continue
         wh.replace(raw[name], "bronze", name, RAW_SCHEMAS[name])
         wh.replace(S.clean_table(name, wh.read("bronze", name), as_of), "silver", name, silver_schema(spark, name))
-    arrived = materialize(arrived.select(*RAW_SCHEMAS["crm_sales_details"].fieldNames()), "arrived-lines")
+    arrived = materialize(arrived.select(*columns), "arrived-lines")
     wh.add(arrived, "bronze", "crm_sales_details", RAW_SCHEMAS["crm_sales_details"])
     new_lines = S.clean_sales(arrived)
     wh.add(new_lines, "silver", "crm_sales_details", silver_schema(spark, "crm_sales_details"))
@@ -171,4 +197,5 @@ def incremental_refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_
     if not unchanged and wh.exists("gold", "customer_churn_scores"):
         # Stored scores carry dimension keys: rescore against the new fact.
         churn.run_churn_scores(churn.ChurnRun(wh.read("gold", "fact_sales")), wh)
+    _mark(wh, complete=True)
     return refresh.layer_counts(wh, layers=("silver", "gold"))

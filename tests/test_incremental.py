@@ -7,7 +7,9 @@ import tempfile
 import pandas as pd
 
 from salesmart.plans import silver as S
-from salesmart.sources.schemas import RAW_SCHEMAS
+from salesmart.plans import refresh
+from salesmart.sources.extracts import read_extracts
+from salesmart.sources.schemas import RAW_SCHEMAS, SOURCE_TABLES
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import incremental
 
@@ -136,3 +138,29 @@ def test_compaction_keeps_the_rows_and_closes_every_bucket(spark):
     pd.testing.assert_frame_equal(_sorted(after.toPandas()), before)
     pieces = wh.bucket_pieces("silver", incremental.MERGED_TABLE, 4)
     assert all(len(p) == 1 and "-replace/" in p[0] for p in pieces.values())
+
+
+def test_refresh_finds_late_tied_and_repeated_lines_and_recovers_from_a_stop(spark, data_dir):
+    source = read_extracts(spark, f"{data_dir}/sf0.001")
+    root = tempfile.mkdtemp(prefix="late-")
+    lines = source["crm_sales_details"]
+    early = lines.where("pmod(xxhash64(sls_ord_num, sls_prd_key), 10) > 0")  # held back whatever their load_ts
+    for name in SOURCE_TABLES:
+        (early if name == "crm_sales_details" else source[name]).write.parquet(f"{root}/early/{name}.parquet")
+        (lines.union(lines.limit(3)) if name == "crm_sales_details" else source[name]).write.parquet(f"{root}/all/{name}.parquet")
+    wh, full = _warehouse(spark), _warehouse(spark)
+    refresh.refresh(spark, wh, f"{root}/early", "2026-01-01")
+    incremental.incremental_refresh(spark, wh, f"{root}/all", "2026-01-01")
+    refresh.refresh(spark, full, f"{root}/all", "2026-01-01")
+
+    def assert_equal():
+        for layer, name in [("silver", "crm_sales_details"), ("gold", "fact_sales"), ("gold", "dim_customers")]:
+            a, b = wh.read(layer, name), full.read(layer, name)
+            assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+    assert_equal()
+    # A run that stopped after landing lines: they are in bronze, not yet in silver.
+    incremental._mark(wh, complete=False)
+    wh.replace(wh.read("silver", "crm_sales_details").limit(10), "silver", "crm_sales_details")
+    incremental.incremental_refresh(spark, wh, f"{root}/all", "2026-01-01")
+    assert_equal()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import hot_keys, left_lookup
+from salesmart.operators.joins import left_lookup
 from salesmart.operators.numbering import dense_sequence
 
 
@@ -26,15 +26,11 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.select("id", "k", "v").fillna({"v": "~"}).collect())
 
 
-def test_hot_keys_are_the_heavy_ones(skewed):
-    assert hot_keys(skewed, "k", share=0.2) == [1]
-
-
 @pytest.mark.parametrize("max_rows", [1000, 0, 3])
 def test_left_lookup_equals_a_plain_left_join(skewed, lookup, max_rows):
-    # max_rows 1000 broadcasts the lookup; 0 and 3 take the split hot/cold path.
+    # max_rows 1000 broadcasts the lookup; 0 and 3 shuffle both sides.
     plain = skewed.join(lookup, skewed["k"] == lookup["lk"], "left")
-    got = left_lookup(skewed, lookup, "k", "lk", max_broadcast_rows=max_rows, hot_share=0.2)
+    got = left_lookup(skewed, lookup, "k", "lk", max_broadcast_rows=max_rows)
     assert got.count() == plain.count()
     assert _sorted(got) == _sorted(plain)
 
