@@ -98,14 +98,19 @@ def train_weights(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int],
 def fit(labelled: DataFrame, per_language: int = 1500, shards: int = 4, penalty: Penalty = Penalty()) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a sample: up to ``per_language`` texts of each language.
 
-    The sample is drawn by hash and bounds the work; its texts are read whole.
+    The sample is drawn by hash of ``doc_id`` and bounds the work; its texts are
+    read whole.  Repeated rows count once.
     ``shards`` tasks train on a part each and their weights are averaged.  A fifth of
     the sample sets the temperature.  Without any labelled text the model knows
     no language.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("language sample")), "doc_id")
-    sample = known.select("lang", "text", F.row_number().over(draw).alias("turn")).where(F.col("turn") <= per_language)
+    drawn = F.xxhash64("doc_id", F.lit("language sample"))
+    # Hashes are spread evenly: below this one lie about twice as many texts as wanted, and only they are shuffled.
+    highest = F.lit(-(2.0**63)) + 2.0**64 * (2 * per_language + 100) / F.count("*")
+    drawable = known.join(F.broadcast(known.groupBy("lang").agg(highest.alias("highest"))), "lang").where(drawn <= F.col("highest"))
+    draw = Window.partitionBy("lang").orderBy(drawn, "doc_id", "text")
+    sample = drawable.distinct().select("lang", "text", F.row_number().over(draw).alias("turn")).where(F.col("turn") <= per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
