@@ -45,7 +45,7 @@ class Context:
 
     @cached_property
     def star(self) -> layers.Star:
-        return layers.build_star(self.silver)
+        return layers.Star(self.silver)
 
     @cached_property
     def report_customers(self) -> DataFrame:
@@ -111,8 +111,11 @@ def validate_gold(spark: SparkSession, source_dir: str, wh: Warehouse | None = N
     return spark.createDataFrame(refresh.validate_gold(wh).rows, refresh.VALIDATION_SCHEMA)
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return refresh.refresh(spark, wh or Warehouse(spark), source_dir, as_of)
+def refresh_warehouse(
+    spark: SparkSession, source_dir: str, wh: Warehouse | None = None, as_of=DEFAULT_AS_OF, fmt: str = "parquet"
+) -> DataFrame:
+    """Rebuild every layer from ``<table>.parquet`` or, with ``fmt="csv"``, headed ``<table>.csv`` extracts."""
+    return refresh.refresh(spark, wh or Warehouse(spark), source_dir, as_of, fmt)
 
 
 def publish_reports(spark: SparkSession, source_dir: str, wh: Warehouse | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -202,7 +205,8 @@ def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.date_dimension(_ctx(spark, source_dir).star.fact_sales)
+    sales = _ctx(spark, source_dir).silver["crm_sales_details"]  # the fact keeps every line and its date
+    return marts.date_dimension(sales.withColumnRenamed("sls_order_dt", "order_date"))
 
 
 def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -49,22 +49,28 @@ class LazyTables(Mapping):
         return len(self._names)
 
 
-@dataclass
 class Star:
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_sales: DataFrame
+    """The dimensions and the fact over cleaned tables, each built on first use."""
+
+    def __init__(self, silver: Mapping[str, DataFrame], max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
+        self._silver = silver
+        self._max_broadcast_rows = max_broadcast_rows
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        s = self._silver
+        return star.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], self._max_broadcast_rows)
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return star.dim_products(self._silver["crm_prd_info"], self._silver["erp_px_cat_g1v2"], self._max_broadcast_rows)
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        sales = self._silver["crm_sales_details"]
+        return star.fact_sales(sales, self.dim_products, self.dim_customers, self._max_broadcast_rows)
 
 
 def build_silver(raw: Mapping[str, DataFrame], as_of) -> Mapping[str, DataFrame]:
     """The cleaned tables over ``raw``, each defined when first used."""
     return LazyTables(raw, lambda name: S.clean_table(name, raw[name], as_of))
-
-
-def build_star(silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Star:
-    dc = star.dim_customers(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], max_broadcast_rows
-    )
-    dp = star.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], max_broadcast_rows)
-    fact = star.fact_sales(silver["crm_sales_details"], dp, dc, max_broadcast_rows)
-    return Star(dc, dp, fact)

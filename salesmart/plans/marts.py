@@ -53,9 +53,9 @@ DATE_DIMENSION_COLUMNS = [
 ]
 
 
-def date_dimension(fact: DataFrame) -> DataFrame:
+def date_dimension(sales: DataFrame) -> DataFrame:
     """One row per day from 1 January of the first order year to 31 December of the last."""
-    span = dated_sales(fact).agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
+    span = dated_sales(sales).agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
     days = span.where(F.col("lo").isNotNull()).select(
         F.explode(
             F.sequence(

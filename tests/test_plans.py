@@ -50,3 +50,15 @@ def test_scan_prunes_columns(ctx):
 def test_ranked_marts_limit_before_the_shuffle(ctx):
     plan = plan_of(marts.top_customers_by_country(ctx.report_customers, ctx.star.dim_customers))
     assert "WindowGroupLimit" in plan
+
+
+def test_each_table_reads_only_its_sources(spark, data_dir):
+    for build, tables in [
+        (lambda c: c.star.dim_products, {"crm_prd_info", "erp_px_cat_g1v2"}),
+        (lambda c: c.star.dim_customers, {"crm_cust_info", "erp_cust_az12", "erp_loc_a101"}),
+    ]:
+        fresh = jobs.Context(spark, os.path.join(data_dir, "sf0.001"))
+        build(fresh)
+        assert set(fresh.raw._made) == tables
+    dates = jobs.date_dimension(spark, os.path.join(data_dir, "sf0.001"))
+    assert "Join" not in plan_of(dates)
