@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures as M
@@ -384,17 +385,22 @@ RFM_MEASURES = ["recency_days", "frequency", "monetary"]
 def exact_cut_points(df: DataFrame, col: str, parts: int = 5) -> list:
     """q1..q(parts-1): qk is the smallest value with at least k/parts of the rows at or below it.
 
-    That is the value at ascending position ceil(k n / parts), found with the
-    distributed numbering helper; only the chosen values reach the driver.
+    Rows are counted per distinct value first, so a value that most rows share
+    is one row of the running totals.  The totals run within ranges of values;
+    the driver gets one total per range and the chosen values.
     """
-    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    n = values.count()
-    if n == 0:
+    values = df.select(F.col(col).alias("value")).where(F.col("value").isNotNull())
+    counts = values.groupBy("value").agg(F.count("*").alias("n")).repartitionByRange("value")
+    counts = materialize(counts.withColumn("range", F.spark_partition_id()), "value-counts")
+    totals = counts.groupBy("range").agg(F.sum("n").alias("n")).orderBy("range").collect()
+    if not totals:
         return []
-    positions = {k: (k * n + parts - 1) // parts for k in range(1, parts)}
-    ranked = dense_sequence(values, [F.col("_v").asc()], "_pos")
-    found = {r["_pos"]: r["_v"] for r in ranked.where(F.col("_pos").isin(list(positions.values()))).collect()}
-    return [found[positions[k]] for k in range(1, parts)]
+    before = dict(zip((t["range"] for t in totals), accumulate((t["n"] for t in totals), initial=0)))
+    ranges = df.sparkSession.createDataFrame(list(before.items()), "range int, before long")
+    within = F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    running = counts.join(F.broadcast(ranges), "range").select("value", (F.col("before") + within).alias("upto"))
+    n = sum(t["n"] for t in totals)
+    return list(running.agg(*(F.min(F.when(parts * F.col("upto") >= k * n, F.col("value"))) for k in range(1, parts))).first())
 
 
 def approx_cut_points(df: DataFrame, col: str, parts: int = 5, accuracy: int = 10_000) -> list:

@@ -175,3 +175,12 @@ def test_exact_and_approximate_rfm_agree(spark, data_dir):
     n = labels.where("complete").count()
     assert joined.count() == n
     assert joined.where(F.col("e") == F.col("a")).count() >= 0.97 * n
+
+
+@pytest.mark.parametrize("hot", [0, 900])
+def test_cut_points_are_exact_with_a_value_that_most_rows_share(spark, hot):
+    values = [(7 * i) % 101 for i in range(1000 - hot)] + [50] * hot
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v int")
+    ordered = sorted(values)
+    assert churn.exact_cut_points(df, "v") == [ordered[-(-k * len(values) // 5) - 1] for k in range(1, 5)]
+    assert churn.exact_cut_points(df.where("v IS NULL"), "v") == []
