@@ -9,6 +9,7 @@ only warns.  Every run appends one audit row per step.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 import warnings
 from dataclasses import dataclass, field
@@ -26,13 +27,16 @@ SILVER_LOAD_SCHEMA = "table_name string, rows_in bigint, rows_out bigint"
 GOLD_SCHEMA = "table_name string, row_count bigint"
 VALIDATION_SCHEMA = "table_name string, row_count bigint, status string"
 AUDIT_SCHEMA = "step string, status string, rows_written bigint, started_at timestamp, seconds double"
+LOAD_LOG_SCHEMA = "table_name string, rows_in bigint, rows_out bigint, started_at timestamp, seconds double"
 LAYER_COUNTS_SCHEMA = "layer string, table_name string, row_count bigint"
 REPORT_SCHEMA = "report_name string, row_count bigint"
+log = logging.getLogger(__name__)
+
 REFRESH_STEPS = ["ingest_bronze", "load_silver", "publish_gold", "validate_gold"]
 
 
 class LoadFailed(RuntimeError):
-    """A load stopped the run; ``results`` holds the loads finished before it."""
+    """A table could not be written; ``results`` holds the rows of those written before it."""
 
     def __init__(self, message: str, results: list):
         super().__init__(message)
@@ -61,8 +65,11 @@ def ingest_bronze(spark: SparkSession, wh: Warehouse, source_dir: str, fmt: str
     raw = read_extracts(spark, source_dir, fmt=fmt)
     out = StepResult()
     for name in SOURCE_TABLES:
-        wh.replace(raw[name], "bronze", name, RAW_SCHEMAS[name])
-        n = _count(wh, "bronze", name)
+        try:
+            wh.replace(raw[name], "bronze", name, RAW_SCHEMAS[name])
+            n = _count(wh, "bronze", name)
+        except Exception as exc:
+            raise LoadFailed(f"ingest of {name} failed: {exc}", out.rows) from exc
         out.rows.append((name, n))
         out.rows_written += n
     out.seconds = time.perf_counter() - t0
@@ -77,7 +84,7 @@ def load_silver(wh: Warehouse, as_of) -> StepResult:
     """
     out = StepResult()
     t0 = time.perf_counter()
-    log = []
+    loads = []
     for name in SOURCE_TABLES:
         started = dt.datetime.now()
         t = time.perf_counter()
@@ -86,37 +93,43 @@ def load_silver(wh: Warehouse, as_of) -> StepResult:
             wh.replace(S.clean_table(name, raw, as_of), "silver", name, silver_schema(wh.spark, name))
             rows_in, rows_out = raw.count(), _count(wh, "silver", name)
         except Exception as exc:
+            _log_loads(wh, loads)
             raise LoadFailed(f"silver load of {name} failed: {exc}", out.rows) from exc
         out.rows.append((name, rows_in, rows_out))
         out.rows_written += rows_out
-        log.append((name, rows_in, rows_out, started, time.perf_counter() - t))
-    wh.append(
-        wh.spark.createDataFrame(
-            log, "table_name string, rows_in bigint, rows_out bigint, started_at timestamp, seconds double"
-        ),
-        "audit",
-        "silver_load_log",
-    )
+        loads.append((name, rows_in, rows_out, started, time.perf_counter() - t))
+    _log_loads(wh, loads)
     out.seconds = time.perf_counter() - t0
     return out
 
 
+def _log_loads(wh: Warehouse, loads: list) -> None:
+    wh.append(wh.spark.createDataFrame(loads, LOAD_LOG_SCHEMA), "audit", "silver_load_log")
+
+
 def publish_gold(wh: Warehouse) -> StepResult:
     """Build both dimensions, store them, then build the fact from the stored
     dimensions so its keys are those published; register all three as views."""
     t0 = time.perf_counter()
     silver = {name: wh.read("silver", name) for name in SOURCE_TABLES}
-    dc = star.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    wh.replace(dc, "gold", "dim_customers")
-    dp = star.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    wh.replace(dp, "gold", "dim_products")
-    fact = star.fact_sales(silver["crm_sales_details"], wh.read("gold", "dim_products"), wh.read("gold", "dim_customers"))
-    wh.replace(fact, "gold", "fact_sales")
+    build = {
+        "dim_customers": lambda: star.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+        "dim_products": lambda: star.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+        "fact_sales": lambda: star.fact_sales(
+            silver["crm_sales_details"], wh.read("gold", "dim_products"), wh.read("gold", "dim_customers")
+        ),
+    }
     out = StepResult()
-    for name in GOLD_TABLES:
-        n = wh.publish_view("gold", name).count()
+    for name, table in build.items():
+        try:
+            wh.replace(table(), "gold", name)
+            n = _count(wh, "gold", name)
+        except Exception as exc:
+            raise LoadFailed(f"publishing {name} failed: {exc}", out.rows) from exc
         out.rows.append((name, n))
         out.rows_written += n
+    for name in build:
+        wh.publish_view("gold", name)
     out.seconds = time.perf_counter() - t0
     return out
 
@@ -142,6 +155,8 @@ def refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_of, fmt: str
     """Run the four refresh steps in order and append their audit rows.
 
     Returns this run's audit rows (step, status, rows_written, started_at, seconds).
+    A failed step reports the rows of the tables it wrote before it failed, and
+    logs the reason.
     """
     audit = []
     stopped = False
@@ -166,8 +181,10 @@ def refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_of, fmt: str
                 audit.append((step, status, 0, started, time.perf_counter() - t))
                 continue
             audit.append((step, "OK", r.rows_written, started, time.perf_counter() - t))
-        except Exception:
-            audit.append((step, "FAILED", 0, started, time.perf_counter() - t))
+        except Exception as exc:
+            log.exception("%s failed", step)
+            written = sum(r[-1] for r in exc.results) if isinstance(exc, LoadFailed) else 0
+            audit.append((step, "FAILED", written, started, time.perf_counter() - t))
             # A failed load stops the run; a failed publish leaves validation
             # to report the unreadable tables.
             stopped = step in ("ingest_bronze", "load_silver")
@@ -206,8 +223,3 @@ def publish_reports(wh: Warehouse, as_of) -> DataFrame:
         wh.replace(df, "gold", name)
         rows.append((name, wh.publish_view("gold", name).count()))
     return wh.spark.createDataFrame(rows, REPORT_SCHEMA)
-
-
-def result_frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-

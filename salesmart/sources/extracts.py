@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.sources.schemas import RAW_SCHEMAS, ROLE_GRANTS_SCHEMA
@@ -34,6 +35,8 @@ def _check_columns(name: str, found: T.StructType, declared: T.StructType) -> No
         raise SchemaMismatch(f"{name}: columns {got} do not match the declared schema {want}")
 
 
+LANDED_AT = "load_ts"
+
 # Extracts smaller than this are cleaned fast enough by one task.
 SPREAD_MIN_BYTES = 512 * 1024
 
@@ -73,19 +76,22 @@ def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
         _check_columns(name, df.schema, declared)
         return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields]), path)
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).schema
-        if [f.name.lower() for f in header.fields] != [f.name.lower() for f in declared.fields]:
-            raise SchemaMismatch(f"{name}: CSV header {header.fieldNames()} does not match {declared.fieldNames()}")
-        return spread(
-            spark.read.schema(declared)
+        header = [c.lower() for c in spark.read.option("header", True).csv(path).columns]
+        # Exports of the source system do not say when a line landed; it is then unknown (null).
+        found = [f for f in declared.fields if f.name != LANDED_AT or LANDED_AT in header]
+        if header != [f.name.lower() for f in found]:
+            raise SchemaMismatch(f"{name}: CSV header {header} does not match {declared.fieldNames()}")
+        rows = (
+            spark.read.schema(T.StructType(found))
             .option("header", True)
             .option("enforceSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", "")
-            .csv(path),
-            path,
+            .csv(path)
         )
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in declared.fields if f not in found}
+        return spread(rows.withColumns(missing) if missing else rows, path)
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from salesmart import jobs
 from salesmart.plans import refresh
 from salesmart.plans.layers import DEFAULT_AS_OF
 from salesmart.sources.schemas import GOLD_TABLES, SOURCE_TABLES
@@ -68,3 +69,35 @@ def test_create_layers_makes_missing_empty_tables_only(spark):
     assert ("bronze", "erp_px_cat_g1v2") not in made and len(made) == 11
     assert wh.read("silver", "crm_sales_details").count() == 0
     assert wh.read("bronze", "erp_px_cat_g1v2").count() == 1
+
+
+def test_failed_step_reports_the_rows_it_wrote(spark, data_dir, monkeypatch):
+    wh = _wh(spark)
+    clean = refresh.S.clean_table
+
+    def failing(name, raw, as_of):
+        if name == SOURCE_TABLES[2]:
+            raise ValueError("made up for the test")
+        return clean(name, raw, as_of)
+
+    monkeypatch.setattr(refresh.S, "clean_table", failing)
+    audit = {r.step: r for r in refresh.refresh(spark, wh, os.path.join(data_dir, "sf0.001"), DEFAULT_AS_OF).collect()}
+    written = [wh.read("silver", n).count() for n in SOURCE_TABLES[:2]]
+    assert (audit["load_silver"].status, audit["load_silver"].rows_written) == ("FAILED", sum(written))
+    assert wh.read_log("audit", "silver_load_log").count() == 2
+
+
+def test_refresh_from_csv_without_landing_times(spark, data_dir):
+    root, src = tempfile.mkdtemp(prefix="salesmart-csv-"), os.path.join(data_dir, "sf0.001")
+    for name in SOURCE_TABLES:
+        rows = spark.read.parquet(os.path.join(src, f"{name}.parquet")).drop("load_ts")
+        rows.write.option("header", True).option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False
+        ).csv(os.path.join(root, f"{name}.csv"))
+    from_csv, from_parquet = _wh(spark), _wh(spark)
+    audit = jobs.refresh_warehouse(spark, root, from_csv, fmt="csv").collect()
+    jobs.refresh_warehouse(spark, src, from_parquet)
+    assert [r.status for r in audit] == ["OK"] * 4
+    for name in GOLD_TABLES:
+        a, b = from_csv.read("gold", name), from_parquet.read("gold", name)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
