@@ -116,60 +116,6 @@ class Warehouse:
             schema = self.read(layer, name).schema
         return self._write(df, layer, name, schema, "-add")
 
-    # --- bucketed tables -------------------------------------------------------------
-    # A bucketed table keeps its rows in hash buckets of a key.  Each write is a
-    # version folder holding one ``<bucket column>=<b>`` folder per bucket it
-    # writes, and it either replaces those buckets or adds rows to them.  A
-    # bucket's rows are its newest replacing piece plus every adding piece after
-    # it, so a write costs the size of the buckets it writes, not of the table.
-
-    def bucket_pieces(self, layer: str, name: str, buckets: int) -> dict[str, list[str]]:
-        """Folders holding each bucket's current rows, by bucket folder name.
-
-        Walks the committed versions from the newest and stops once every one
-        of the ``buckets`` buckets has met a replacing piece.
-        """
-        base = self.table_dir(layer, name)
-        pieces: dict[str, list[str]] = {}
-        closed: set[str] = set()
-        for v in reversed(self._children(base)):
-            if len(closed) == buckets:
-                break
-            if not (v.startswith("v=") and self._committed(f"{base}/{v}")):
-                continue
-            replaces = v.endswith("-replace")
-            for b in self._children(f"{base}/{v}"):
-                if b in closed:
-                    continue
-                pieces.setdefault(b, []).append(f"{base}/{v}/{b}")
-                if replaces:
-                    closed.add(b)
-        return pieces
-
-    def read_buckets(
-        self, layer: str, name: str, bucket_col: str, buckets: int, only: list[int] | None = None
-    ) -> DataFrame | None:
-        """The current rows of a bucketed table (of the ``only`` buckets if given), or None."""
-        pieces = self.bucket_pieces(layer, name, buckets)
-        if only is not None:
-            wanted = {f"{bucket_col}={b}" for b in only}
-            pieces = {b: p for b, p in pieces.items() if b in wanted}
-        paths = [p for ps in pieces.values() for p in ps]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
-
-    def write_buckets(self, df: DataFrame, layer: str, name: str, bucket_col: str, replace: bool) -> str:
-        """Write ``df`` as one atomic version that replaces (or adds to) the buckets it holds.
-
-        Rows are rebalanced by bucket before writing, so each bucket gets few
-        files while a very large bucket is still written by several tasks.
-        """
-        kind = "replace" if replace else "add"
-        path = f"{self.table_dir(layer, name)}/v={self._next_stamp(layer, name):020d}-{uuid.uuid4().hex[:8]}-{kind}"
-        df.hint("rebalance", bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
-        return path
-
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows to a log-style table (one folder, appended part files)."""
         df.write.mode("append").parquet(f"{self.root}/{layer}/{name}/log")

@@ -1,17 +1,14 @@
 """Incremental loads: merging landed order lines by line key, and bringing the
 cleaned and business layers up to date after new lines land.
 
-Without a transactional table format, the merged table is a bucketed warehouse
-table (see ``Warehouse.write_buckets``): a merge adds new keys to their hash
-buckets and rewrites only the buckets holding updated keys, each write an
-atomic version.  A repeated or reordered batch gives the same result: the
-merge keeps, per line key, the rows with the greatest load_ts, which is
-associative, commutative and idempotent.
+The merged table takes each batch as added rows.  Reading it keeps, per line key,
+the rows with the greatest load_ts, so repeated or reordered batches give the
+same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,9 +21,6 @@ from salesmart.sources.warehouse import Warehouse, silver_schema
 
 MERGED_COLUMNS = [*S.SALES_COLUMNS, "load_ts"]
 MERGED_TABLE = "crm_sales_details_merged"
-# Hash buckets of the merged table; a batch rewrites only buckets holding updated keys.
-MERGE_BUCKETS = 64
-BUCKET = "_bucket"
 
 
 def _line_key(df: DataFrame) -> DataFrame:
@@ -53,68 +47,34 @@ def merge_latest(*parts: DataFrame) -> DataFrame:
     return joined.select(*MERGED_COLUMNS).distinct()
 
 
-def line_bucket(buckets: int) -> Column:
-    """The hash bucket of a line key (upper-cased order number and product key)."""
-    return F.pmod(F.xxhash64(F.upper("sls_ord_num"), F.upper("sls_prd_key")), F.lit(buckets)).cast("int")
-
-
-def upsert_sales(wh: Warehouse, landed_raw: DataFrame, buckets: int = MERGE_BUCKETS) -> DataFrame:
+def upsert_sales(wh: Warehouse, landed_raw: DataFrame) -> DataFrame:
     """Merge one landed batch of raw order lines into the merged sales table.
 
-    The merged table is hash-bucketed by line key (``buckets`` must stay the
-    same for the life of the table).  Lines whose key is not in the table yet
-    are added to their buckets as new files; a bucket that receives a line with
-    a known key is rewritten with its merged content.  A merge thus reads the
-    key columns of the buckets the batch touches and rewrites only the buckets
-    holding updates, never the whole table.
-
-    Each of the two writes is one atomic version.  Rerunning a batch after
-    either of them finds its keys present and rewrites their buckets, so a
+    The batch's cleaned lines are added as one atomic version; nothing stored is
+    read or rewritten.  Readers resolve which lines of a key are the latest, so a
     repeated, reordered or interrupted batch ends in the same table.
     """
-    batch = materialize(
-        merge_latest(S.clean_sales(landed_raw, keep_load_ts=True)).withColumn(BUCKET, line_bucket(buckets)),
-        "merge-batch",
-    )
-    # At most `buckets` small integers reach the driver.
-    touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-    old = wh.read_buckets("silver", MERGED_TABLE, BUCKET, buckets, only=touched) if touched else None
-    updated: list[int] = []
-    if old is not None:
-        old_keys = _line_key(old).select("_ko", "_kp")
-        known = _line_key(batch).join(old_keys, ["_ko", "_kp"], "left_semi")
-        updated = sorted(r[0] for r in known.select(BUCKET).distinct().collect())
-    if updated:
-        before = wh.read_buckets("silver", MERGED_TABLE, BUCKET, buckets, only=updated)
-        merged = merge_latest(before, batch.where(F.col(BUCKET).isin(updated)))
-        wh.write_buckets(merged.withColumn(BUCKET, line_bucket(buckets)), "silver", MERGED_TABLE, BUCKET, replace=True)
-    added = batch.where(~F.col(BUCKET).isin(updated)) if updated else batch
-    if touched and len(updated) < len(touched):
-        wh.write_buckets(added, "silver", MERGED_TABLE, BUCKET, replace=False)
-    return read_merged_sales(wh, buckets)
-
-
-def compact_merged_sales(wh: Warehouse, buckets: int = MERGE_BUCKETS) -> DataFrame:
-    """Rewrite every bucket of the merged sales table as one replacing version.
-
-    Run now and then: readers then find each bucket in the newest version
-    instead of combining the additions of many batches.  The content is
-    unchanged and the rewrite is one atomic version.
+    wh.add(merge_latest(S.clean_sales(landed_raw, keep_load_ts=True)), "silver", MERGED_TABLE)
+    return read_merged_sales(wh)
+
+
+def compact_merged_sales(wh: Warehouse) -> DataFrame:
+    """Replace the added batches by their merged content, which stays the same.
+
+    Run now and then, while no batch is being added, so that readers have fewer
+    outdated lines to resolve.
     """
-    current = wh.read_buckets("silver", MERGED_TABLE, BUCKET, buckets)
-    if current is not None:
-        rows = current.select(*MERGED_COLUMNS).withColumn(BUCKET, line_bucket(buckets))
-        wh.write_buckets(rows, "silver", MERGED_TABLE, BUCKET, replace=True)
-    return read_merged_sales(wh, buckets)
+    if wh.exists("silver", MERGED_TABLE):
+        wh.replace(read_merged_sales(wh), "silver", MERGED_TABLE)
+    return read_merged_sales(wh)
 
 
-def read_merged_sales(wh: Warehouse, buckets: int = MERGE_BUCKETS) -> DataFrame:
+def read_merged_sales(wh: Warehouse) -> DataFrame:
     """The merged sales table (empty before the first merge)."""
-    df = wh.read_buckets("silver", MERGED_TABLE, BUCKET, buckets)
-    if df is None:
-        schema = T.StructType([*silver_schema(wh.spark, "crm_sales_details").fields, T.StructField("load_ts", T.TimestampNTZType())])
-        return wh.spark.createDataFrame([], schema).select(*MERGED_COLUMNS)
-    return df.select(*MERGED_COLUMNS)
+    if wh.exists("silver", MERGED_TABLE):
+        return merge_latest(wh.read("silver", MERGED_TABLE))
+    schema = T.StructType([*silver_schema(wh.spark, "crm_sales_details").fields, T.StructField("load_ts", T.TimestampNTZType())])
+    return wh.spark.createDataFrame([], schema).select(*MERGED_COLUMNS)
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:

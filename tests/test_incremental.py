@@ -1,4 +1,4 @@
-"""The bucketed merge of landed order lines against a brute-force merge."""
+"""The merge of landed order lines against a brute-force merge."""
 
 import datetime as dt
 import os
@@ -73,43 +73,11 @@ def _warehouse(spark) -> Warehouse:
 def test_merge_in_any_order_and_repeated_equals_brute_force(spark):
     wh = _warehouse(spark)
     for i in [2, 0, 1, 0, 2]:
-        result = incremental.upsert_sales(wh, _raw(spark, BATCHES[i]), buckets=4)
+        result = incremental.upsert_sales(wh, _raw(spark, BATCHES[i]))
     want = _brute_force(spark, BATCHES)
     pd.testing.assert_frame_equal(_sorted(result.toPandas()), want)
 
 
-def test_new_keys_are_added_and_only_updated_buckets_rewritten(spark):
-    wh = _warehouse(spark)
-    buckets = 16
-    incremental.upsert_sales(wh, _raw(spark, BATCHES[0]), buckets=buckets)
-    versions = wh._children(wh.table_dir("silver", incremental.MERGED_TABLE))
-    assert len(versions) == 1 and versions[0].endswith("-add")
-
-    # One known key (SO2/BK-1) and one new key: the new key is added, and only
-    # the bucket of the known key is rewritten.
-    update = [_line("SO2", "BK-1", "12", "33", _ts(4)), _line("SO9", "BK-9", "19", "90", _ts(4))]
-    result = incremental.upsert_sales(wh, _raw(spark, update), buckets=buckets)
-    base = wh.table_dir("silver", incremental.MERGED_TABLE)
-    versions = wh._children(base)
-    replaced = [v for v in versions if v.endswith("-replace")]
-    assert len(versions) in (2, 3) and len(replaced) == 1
-    assert len(wh._children(f"{base}/{replaced[0]}")) == 1
-
-    want = _brute_force(spark, [BATCHES[0], update])
-    pd.testing.assert_frame_equal(_sorted(result.toPandas()), want)
-
-
-def test_rerun_after_a_partial_merge_converges(spark):
-    wh = _warehouse(spark)
-    incremental.upsert_sales(wh, _raw(spark, BATCHES[0]), buckets=4)
-    # The merge of the second batch stopped after writing only its new keys.
-    batch = incremental.merge_latest(S.clean_sales(_raw(spark, BATCHES[1]), keep_load_ts=True))
-    new_only = batch.where("upper(sls_ord_num) <> 'SO1'").withColumn(incremental.BUCKET, incremental.line_bucket(4))
-    wh.write_buckets(new_only, "silver", incremental.MERGED_TABLE, incremental.BUCKET, replace=False)
-    result = incremental.upsert_sales(wh, _raw(spark, BATCHES[1]), buckets=4)
-    pd.testing.assert_frame_equal(_sorted(result.toPandas()), _brute_force(spark, BATCHES[:2]))
-
-
 def test_empty_table_reads_as_empty(spark):
     wh = _warehouse(spark)
     df = incremental.read_merged_sales(wh)
@@ -129,15 +97,17 @@ def test_added_versions_are_read_until_the_next_whole_version(spark):
     assert sorted(r.id for r in wh.read("gold", "t").collect()) == [20, 30]
 
 
-def test_compaction_keeps_the_rows_and_closes_every_bucket(spark):
+def test_compaction_keeps_the_rows_in_one_version(spark):
     wh = _warehouse(spark)
     for batch in BATCHES:
-        incremental.upsert_sales(wh, _raw(spark, batch), buckets=4)
-    before = _sorted(incremental.read_merged_sales(wh, buckets=4).toPandas())
-    after = incremental.compact_merged_sales(wh, buckets=4)
-    pd.testing.assert_frame_equal(_sorted(after.toPandas()), before)
-    pieces = wh.bucket_pieces("silver", incremental.MERGED_TABLE, 4)
-    assert all(len(p) == 1 and "-replace/" in p[0] for p in pieces.values())
+        incremental.upsert_sales(wh, _raw(spark, batch))
+    assert len(wh.versions("silver", incremental.MERGED_TABLE)) == 3
+    after = incremental.compact_merged_sales(wh)
+    pd.testing.assert_frame_equal(_sorted(after.toPandas()), _brute_force(spark, BATCHES))
+    assert len(wh.versions("silver", incremental.MERGED_TABLE)) == 1
+    # A batch landed before stays without effect when it lands again.
+    again = incremental.upsert_sales(wh, _raw(spark, BATCHES[0]))
+    pd.testing.assert_frame_equal(_sorted(again.toPandas()), _brute_force(spark, BATCHES))
 
 
 def test_refresh_finds_late_tied_and_repeated_lines_and_recovers_from_a_stop(spark, data_dir):
