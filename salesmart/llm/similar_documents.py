@@ -1,10 +1,10 @@
 """Joining documents whose word shingles are nearly the same.
 
 1. Documents with equal shingle sets become one.
-2. Order all shingles by a hash.  Similar sets must then share some of their first
-   ones.  Sets that share too few of them with any other set are done.
-3. The others fall into blocks, connected by rare shared shingles.  Similar sets
-   are always in one block.
+2. Similar sets differ in few shingles.  So if both are cut into a few more parts
+   than that, by ranges of a hash, some parts must be equal.
+3. Sets with an equal part fall into one block.  A part has several shingles, so
+   common phrases alone bring no sets together.
 4. A signature tree finds the links within each block.  A large block is first
    relieved by comparing all its sets with a few of them, and is then dealt out
    as pairs of parts.
@@ -55,9 +55,39 @@ def shingle_sets(texts: list[str], words_per_shingle: int) -> list[np.ndarray]:
     return found
 
 
-def _shared_at_least(size: Column) -> Column:
-    """How many of its first shingles a set of this size looks up beyond those that may differ."""
-    return F.floor(size / 20) + 1
+def _partitions(size: int, percent: int) -> Iterator[tuple[int, int]]:
+    """How many parts a set of ``size`` is cut into, and how many of them are spare.
+
+    Sizes fall into bands.  A set is cut once for each band that holds a similar set
+    of its size or more, so that two similar sets are cut alike in the band of the
+    larger one.
+    """
+    low, high = 0, 1
+    while size and low < 100 * size // percent:
+        if high >= size:
+            differing = 2 * high * (100 - percent) // (100 + percent)
+            spare = differing // 5 + 2
+            if differing:
+                yield differing + 1 + spare, spare
+        low, high = high, high + high // 4 + 1
+
+
+def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set's parts; two different sets that are similar have one in common.
+
+    With so many spare parts, similar sets have one equal part more than that.  Empty
+    parts tell nothing, so they only count for a set that has more of them.
+    """
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)])
+    found = [np.empty(0, np.uint64)]
+    for n_parts, spare in _partitions(len(shingles), percent):
+        starts = np.arange(1, n_parts, dtype=np.uint64) * np.uint64(2**64 // n_parts)
+        ends = np.concatenate([[0], np.searchsorted(shingles, starts), [len(shingles)]])
+        keys = sums[ends[1:]] - sums[ends[:-1]]
+        keys = (keys ^ (np.arange(n_parts, dtype=np.uint64) + np.uint64(n_parts << 32))) * np.uint64(0x9E3779B97F4A7C15)
+        filled = ends[1:] > ends[:-1]
+        found.append(keys[filled] if n_parts - filled.sum() <= spare else keys)
+    return np.concatenate(found)
 
 
 def similar_documents(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -69,12 +99,12 @@ def similar_documents(documents: DataFrame, words_per_shingle: int = 5, percent:
     are linked to nothing.  Rows that share a ``doc_id`` are linked through it; rows
     without one are linked to nothing and have no component.
     """
-    read = materialize(_first_shingles(documents, words_per_shingle, percent), "first-shingles")
+    read = materialize(_keys_of_sets(documents, words_per_shingle, percent), "part-keys")
     known = read.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = known.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     copies = known.select("doc_id", "set_key").join(first, "set_key").where("doc_id != node").select("doc_id")
     nodes = known.join(small_side(materialize(copies, "equal-sets")), "doc_id", "left_anti").withColumnRenamed("doc_id", "node")
-    blocks = components(_rare_neighbours(nodes, percent))
+    blocks = components(_neighbours(nodes))
     links = _links_in_blocks(documents, blocks, words_per_shingle, percent)
     joined = components(links).select("node", "component")
     component = first.join(joined, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
@@ -100,41 +130,30 @@ def keep_one_of_each_group(documents: DataFrame, words_per_shingle: int = 5, per
     return stay.union(one.select("row.*"))
 
 
-def _first_shingles(documents: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and the first shingles by hash."""
+def _keys_of_sets(documents: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``part_keys``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             sets = shingle_sets(rows.column("text").to_pylist(), words_per_shingle)
             sizes = [len(s) for s in sets]
-            # as many as may differ from a similar set, and those that _shared_at_least adds
-            firsts = [s[: n - -(-percent * n // 100) + n // 20 + 1].view(np.int64) for s, n in zip(sets, sizes)]
-            offsets = pa.array(np.cumsum([0, *map(len, firsts)]), pa.int32())
-            values = pa.array(np.concatenate(firsts) if firsts else np.empty(0, np.int64))
+            parts = [part_keys(s, percent).view(np.int64) for s in sets]
+            offsets = pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
+            values = pa.array(np.concatenate(parts) if parts else np.empty(0, np.int64))
             keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             columns = [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(offsets, values)]
-            yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set_key", "first_shingles"])
+            yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set_key", "part_keys"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(read, "doc_id long, n_shingles long, set_key binary, first_shingles array<long>")
+    return texts.mapInArrow(read, "doc_id long, n_shingles long, set_key binary, part_keys array<long>")
 
 
-def _rare_neighbours(nodes: DataFrame, percent: int) -> DataFrame:
-    """Edges (``a``, ``b``) that connect every two similar sets, directly or through others.
-
-    Of the first shingles, similar sets have ``least`` or more in common.  Order
-    them by how many sets have them: then the sets share one among all but the last
-    ``least - 1``, and shingles of a single set come first and connect nothing.
-    """
-    shingles = nodes.select("node", "n_shingles", F.explode("first_shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    shared = shingles.join(spread, "shingle")
-    least = _shared_at_least(F.ceil(F.col("n_shingles") * percent / 100))
-    by_node = shared.groupBy("node", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("n_sets", "shingle"))).alias("shared"))
-    rare = by_node.where(F.size("shared") >= least).select("node", F.explode(F.slice("shared", F.lit(1), (F.size("shared") - least + 1).cast("int"))).alias("at"))
-    rare = materialize(rare.select("node", "at.shingle"), "rare-shingles")
-    hubs = rare.groupBy("shingle").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rare.join(hubs, "shingle").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+def _neighbours(nodes: DataFrame) -> DataFrame:
+    """Edges (``a``, ``b``) that connect every two sets with an equal part, directly or through a third."""
+    parts = nodes.select("node", F.explode("part_keys").alias("part"))
+    hubs = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("part", "hub")
+    hubs = materialize(hubs, "equal-parts")
+    return parts.join(small_side(hubs), "part").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
 
 
 def _links_in_blocks(documents: DataFrame, blocks: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:

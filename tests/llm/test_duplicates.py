@@ -121,3 +121,15 @@ def test_documents_without_own_lines_go(documents, with_repeats, no_documents, t
     assert kept.columns == documents.columns and {0, 900, 901, 903} <= ids
     assert sorted(r.doc_id or 0 for r in drop_repeated_lines(with_repeats).collect()) == [0, 0, 1, 1, 2, 2]
     assert drop_repeated_lines(no_documents).count() == 0
+
+
+@pytest.mark.parametrize("percent", [90, 80])
+def test_similar_sets_have_an_equal_part(percent):
+    rnd = np.random.default_rng(percent)
+    for size in [*range(1, 60), *range(60, 3000, 97)]:
+        one = np.unique(rnd.integers(0, 1 << 64, size, dtype=np.uint64))
+        gone = int(rnd.integers(0, size * (100 - percent) // 100 + 1))
+        new = max(0, 100 * (size - gone) // percent - size)  # as many as the bound allows
+        other = np.union1d(rnd.permutation(one)[gone:], rnd.integers(0, 1 << 64, new, dtype=np.uint64))
+        common = np.intersect1d(similar.part_keys(one, percent), similar.part_keys(other, percent))
+        assert len(common) or np.array_equal(one, other)
