@@ -164,7 +164,7 @@ def _links_in_blocks(documents: DataFrame, blocks: DataFrame, words_per_shingle:
     small, large = sets.where(F.col("n_sets") <= TASK_SETS), sets.where(F.col("n_sets") > TASK_SETS)
     n_tasks = max(1, -(-small.count() // TASK_SETS))
     alone = F.lit(None).cast("long")
-    tasks = small.select(F.pmod(F.xxhash64("block"), F.lit(n_tasks)).alias("task"), alone.alias("other_task"), "node", "shingles", alone.alias("settled"))
+    tasks = small.select(F.pmod(F.xxhash64("block"), F.lit(n_tasks)).alias("task"), alone.alias("other_task"), "block", "node", "shingles", alone.alias("settled"))
     if large.isEmpty():
         return _links_of_tasks(tasks, percent)
     to_pivots = materialize(_links_to_pivots(large, percent), "pivot-links")
@@ -216,15 +216,21 @@ def _pairs_of_parts(large: DataFrame, to_pivots: DataFrame) -> DataFrame:
     pairs = parts.join(other, "block").where((F.col("part") <= F.col("other_part")) & apart)
     sides = F.explode(F.array_distinct(F.array("part", "other_part"))).alias("side")
     tasks = pairs.select(F.col("part").alias("task"), F.col("other_part").alias("other_task"), sides)
-    return tasks.join(dealt.select(F.col("part").alias("side"), "node", "shingles", "settled"), "side").select("task", "other_task", "node", "shingles", "settled")
+    return tasks.join(dealt.select(F.col("part").alias("side"), "block", "node", "shingles", "settled"), "side").select("task", "other_task", "block", "node", "shingles", "settled")
 
 
 def _links_of_tasks(tasks: DataFrame, percent: int) -> DataFrame:
+    """Links within each task's blocks; every block gets a tree of its own."""
+
     def connect(group: pd.DataFrame) -> pd.DataFrame:
         nodes = group["node"].to_numpy()
         settled = group["settled"].astype("Int64").fillna(-1).to_numpy(np.int64)
         own = np.where(settled >= 0, settled, -2 - np.arange(len(nodes)))
-        links = SignatureTree([np.asarray(s, np.int64).view(np.uint64) for s in group["shingles"]], percent, own).connect()
-        return pd.DataFrame([(nodes[a], nodes[b]) for a, b in links], columns=["a", "b"], dtype="int64")
+        sets = [np.asarray(s, np.int64).view(np.uint64) for s in group["shingles"]]
+        links = []
+        for rows in group.groupby("block").indices.values():
+            tree = SignatureTree([sets[i] for i in rows], percent, own[rows])
+            links += [(nodes[rows[a]], nodes[rows[b]]) for a, b in tree.connect()]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return tasks.groupBy("task", "other_task").applyInPandas(connect, "a long, b long")
