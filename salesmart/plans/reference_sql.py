@@ -1,41 +1,31 @@
-"""Independent statements of what the queries return, as DuckDB SQL over the raw
-extracts registered as views under their own names.
+"""Independent statements of what many queries return, as DuckDB SQL.
 
-``warehouse_layers.sql`` restates the cleaned tables, the star schema, both
-reports and the churn features as WITH-clause fragments; each file in ``sql/``
-is the final SELECT of one query, named after it.  Tests run both sides on the
-same extracts and compare the results.
+Each file in ``sql/`` is named after its query.  It reads the raw extracts under
+their own names, the cleaned tables as ``s_...`` and the business tables as
+``g_...``.  Tests run both sides over the same tables and compare the results.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from importlib import resources
 
 from salesmart.plans.layers import DEFAULT_AS_OF
 
-_PACKAGE = "salesmart.plans"
-
-
-def _text(name: str) -> str:
-    return resources.files(_PACKAGE).joinpath(name).read_text()
+_FOLDER = resources.files("salesmart.plans").joinpath("sql")
 
 
 def query_names() -> list[str]:
-    folder = resources.files(_PACKAGE).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in _FOLDER.iterdir() if p.name.endswith(".sql"))
 
 
 def statement(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
-    """The full DuckDB statement of one query for reporting date ``as_of``."""
-    layers = "\n".join(line for line in _text("warehouse_layers.sql").splitlines() if not line.startswith("--"))
-    body = _text(f"sql/{name}.sql").strip()
-    if body.upper().startswith("WITH "):
-        sql = f"WITH {layers},\n{body[5:]}"
-    else:
-        sql = f"WITH {layers}\n{body}"
-    return sql.replace("{as_of}", as_of.isoformat())
+    """The DuckDB statement of one query for reporting date ``as_of``."""
+    return _FOLDER.joinpath(f"{name}.sql").read_text().strip().replace("{as_of}", as_of.isoformat())
 
 
 def statements(as_of: dt.date = DEFAULT_AS_OF) -> dict[str, str]:
-    return {name: statement(name, as_of) for name in query_names()}
+    """The statements that need nothing but the raw extracts."""
+    found = {name: statement(name, as_of) for name in query_names()}
+    return {name: sql for name, sql in found.items() if not re.search(r"\b[sg]_[a-z]", sql)}

@@ -6,7 +6,7 @@ import pytest
 
 from salesmart import jobs
 from salesmart.plans import reference_sql
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, write_layers
 
 # Queries whose input has to be staged over time; they are checked elsewhere.
 STAGED = {"refresh_restart_after_stop", "streaming_sales_ingest", "streaming_daily_sales", "incremental_sales_upsert",
@@ -25,7 +25,12 @@ def source_dir(request, data_dir):
         yield path
 
 
+@pytest.fixture(scope="module")
+def layers(spark, source_dir, tmp_path_factory):
+    return write_layers(spark, source_dir, str(tmp_path_factory.mktemp("layers")))
+
+
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, source_dir, name):
+def test_query_matches_reference_sql(spark, source_dir, layers, name):
     df = getattr(jobs, name)(spark, source_dir)
-    assert_same_rows(df, reference_sql.statement(name), source_dir)
+    assert_same_rows(df, reference_sql.statement(name), source_dir, layers)
