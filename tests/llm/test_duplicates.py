@@ -89,14 +89,14 @@ def test_variants_meet_for_lines_one_word_apart():
 def without_repeats(texts: dict) -> dict:
     seen, out = [], {}
     for doc_id in sorted(texts):
-        kept = []
-        for line in (texts[doc_id] or "").split("\n"):
+        lines, repeated = (texts[doc_id] or "").split("\n"), []
+        for line in lines:
             words = line.split()
             near = lambda other: len(words) >= 10 and len(other.split()) >= 10 and one_word_apart(line, other)
-            if len(words) < 5 or not any(words == other.split() or near(other) for other in seen):
-                kept.append(line)
-            if len(words) >= 5:
-                seen.append(line)
+            repeated.append(bool(words) and any(words == other.split() or near(other) for other in seen))
+            seen.append(line)
+        whole = all(again or not line.split() for line, again in zip(lines, repeated))
+        kept = [line for line, again in zip(lines, repeated) if not again or not whole and len(line.split()) < 5]
         out[doc_id] = None if texts[doc_id] is None else "\n".join(kept)
     return out
 
@@ -115,6 +115,15 @@ def test_repeated_lines_go_and_the_earliest_stay(spark):
     assert {r.document.doc_id: r.text for r in found} == without_repeats(texts)
 
 
+def test_copies_go_with_their_short_lines(spark):
+    long = "one line of more than five words"
+    texts = {1: f"Short line.\n{long}", 2: f"Short line.\n\n{long}", 3: f"Short line.\n{long}\nown", 4: "Short  line."}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.document.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(documents).collect()}
+    assert found == {1: (texts[1], 0), 2: ("", 2), 3: ("Short line.\nown", 1), 4: ("", 1)}
+    assert {r.doc_id for r in drop_repeated_lines(documents).collect()} == {1, 3}
+
+
 def test_documents_without_own_lines_go(documents, with_repeats, no_documents, texts):
     kept = drop_repeated_lines(documents)
     ids = {r.doc_id for r in kept.collect()}
