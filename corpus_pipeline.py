@@ -24,7 +24,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that occur earlier, exactly or but for one word."""
+    """Drop lines that occur earlier, exactly or but for one word in ten."""
     return drop_repeated_lines(docs)
 
 

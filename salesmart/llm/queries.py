@@ -78,7 +78,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without lines that occur earlier, exactly or but for one word.
+    """Every document's text without lines that occur earlier, exactly or but for one word in ten.
 
     Lines of fewer than five words only go where all lines of the document occur earlier.
     """

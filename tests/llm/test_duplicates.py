@@ -8,7 +8,7 @@ import pytest
 
 from salesmart.llm import similar_documents as similar
 from salesmart.llm.graph import components
-from salesmart.llm.line_dedup import drop_repeated_lines, one_word_apart, remove_repeated_lines, variants
+from salesmart.llm.line_dedup import drop_repeated_lines, remove_repeated_lines, words_apart
 from salesmart.llm.signature_tree import SignatureTree
 
 
@@ -79,11 +79,28 @@ def test_tree_connects_what_all_pairs_connect():
     assert len(found) < len(sets)
 
 
-def test_variants_meet_for_lines_one_word_apart():
+def test_words_apart():
+    apart = lambda a, b, most=1: words_apart(a.encode().split(), b.encode().split(), most)
     line = "a b c d e f"
-    assert variants(line)[3] == variants("a b d e f")[0] == variants("a b x d e f")[3]
-    assert one_word_apart(line, "a b x d e f") and one_word_apart("b c d e f", line) and one_word_apart(line, line)
-    assert not one_word_apart(line, "a b d c e f") and not one_word_apart(line, "a b c d")
+    assert apart(line, "a b x d e f") and apart("b c d e f", line) and apart(line, line)
+    assert not apart(line, "a b d c e f") and not apart(line, "a b c d")
+    assert apart(line, "a b d c e f", 2) and apart(line, "x a b c d e", 2) and not apart(line, "x a b d e", 2)
+
+
+def distance(a: list, b: list) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_words_apart_is_the_edit_distance():
+    rnd = random.Random(2)
+    for _ in range(2000):
+        a, b = ([rnd.choice([b"a", b"b", b"c"]) for _ in range(rnd.randint(0, 9))] for _ in range(2))
+        assert [words_apart(a, b, k) for k in range(10)] == [distance(a, b) <= k for k in range(10)]
 
 
 def without_repeats(texts: dict) -> dict:
@@ -92,7 +109,7 @@ def without_repeats(texts: dict) -> dict:
         lines, repeated = (texts[doc_id] or "").split("\n"), []
         for line in lines:
             words = line.split()
-            near = lambda other: len(words) >= 10 and len(other.split()) >= 10 and one_word_apart(line, other)
+            near = lambda other: (most := min(len(words), len(other.split())) // 10) and distance(words, other.split()) <= most
             repeated.append(bool(words) and any(words == other.split() or near(other) for other in seen))
             seen.append(line)
         whole = all(again or not line.split() for line, again in zip(lines, repeated))
@@ -104,17 +121,27 @@ def without_repeats(texts: dict) -> dict:
 def test_repeated_lines_go_and_the_earliest_stay(spark):
     rnd = random.Random(11)
     pool = [" ".join(rnd.choice("abcdefghij") + str(k) for k in range(rnd.randint(2, 16))) for _ in range(25)]
+    pool += [" ".join(rnd.choice("abcdefghij") + str(k) for k in range(n)) for n in (19, 20, 29, 30, 45, 60)]
 
     def altered(line):
         words = line.split()
         at = rnd.randrange(len(words))
         return " ".join(rnd.choice([words[:at] + words[at + 1 :], words[:at] + ["new"] + words[at:], words[:at] + ["new"] + words[at + 1 :], words]))
 
-    texts = {i: "\n".join(altered(rnd.choice(pool)) for _ in range(8)) for i in range(60)} | {60: None, 61: "", 62: "\n\n"}
+    several = lambda line: altered(several(line)) if rnd.random() < 0.6 else altered(line)
+    texts = {i: "\n".join(rnd.choice([altered, several])(rnd.choice(pool)) for _ in range(8)) for i in range(60)} | {60: None, 61: "", 62: "\n\n"}
     found = remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.document.doc_id: r.text for r in found} == without_repeats(texts)
 
 
+def test_long_lines_may_differ_in_more_words(spark):
+    words = [f"w{i}" for i in range(60)]
+    two, seven = ([f"new{i}" if i % 8 == 3 and i < 8 * n else w for i, w in enumerate(words)] for n in (2, 7))
+    texts = [(i, " ".join(x)) for i, x in enumerate([words, two, seven])]
+    found = remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.document.doc_id: r.n_removed for r in found} == {0: 0, 1: 1, 2: 1}  # the last is five words from the second
+
+
 def test_copies_go_with_their_short_lines(spark):
     long = "one line of more than five words"
     texts = {1: f"Short line.\n{long}", 2: f"Short line.\n\n{long}", 3: f"Short line.\n{long}\nown", 4: "Short  line."}
