@@ -121,7 +121,8 @@ def fit(labelled: DataFrame, per_language: int = 1500, shards: int = 4, penalty:
     counted = materialize(
         sample.repartition(4 * shards).mapInArrow(count, "lang string, turn int, bins array<int>, counts array<int>"), "language-sample"
     )
-    shard = F.col("turn") % (5 * shards)  # one fifth is left out of the training
+    # The last fifth of every few turns is left out of the training, so a language's first texts never are.
+    shard = (F.col("turn") - 1) % (5 * shards)
     languages = [r.lang for r in counted.select("lang").distinct().orderBy("lang").collect()]
     if not languages:
         return LanguageModel([UNDETERMINED], np.ones(BINS), np.zeros((BINS, 1)))
@@ -137,14 +138,14 @@ def fit(labelled: DataFrame, per_language: int = 1500, shards: int = 4, penalty:
         bins = np.flatnonzero(weights.any(axis=1))
         return pd.DataFrame({"bin": bins, "weights": list(weights[bins])})
 
-    training = counted.where(shard >= shards).withColumn("shard", shard % shards)
+    training = counted.where(shard < 4 * shards).withColumn("shard", shard % shards)
     trained = training.groupBy("shard").applyInPandas(train, "bin int, weights array<double>")
     sums = trained.groupBy("bin").agg(F.array(*(F.sum(F.get("weights", F.lit(k))) for k in range(len(languages)))).alias("weights"))
     weights = np.zeros((BINS, len(languages)))
     for row in sums.collect():  # at most BINS rows
         weights[row["bin"]] = np.array(row["weights"]) / shards
     model = LanguageModel(languages, rarity, weights)
-    model.temperature = _fit_temperature(model, counted.where(shard < shards))
+    model.temperature = _fit_temperature(model, counted.where(shard >= 4 * shards))
     return model
 
 

@@ -87,6 +87,13 @@ def test_contamination_of_repeated_rows_and_empty_tables(spark, with_repeats, no
     assert not any(r.contaminated for r in contamination(with_repeats, items.limit(0)).collect())
 
 
+def test_a_language_with_one_text_is_learnt(spark):
+    rows = [(i, lang, f"{word} {word} {i}") for i, (lang, word) in enumerate([("aa", "banana"), ("bb", "kiwi")] * 20)] + [(99, "cc", "zuzu zuzu")]
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = identify(documents.where("doc_id = 99"), fit(documents)).first()
+    assert found.lang_pred == "cc"
+
+
 def test_languages_are_recognised_in_texts_never_seen(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
