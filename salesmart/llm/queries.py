@@ -7,9 +7,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, language, line_dedup, packing, quality, similar_documents, token_counts, token_files, web_archive
+from salesmart.llm import (
+    conversation_repair, decontamination, language, line_dedup, packing, quality, resampling, similar_documents, token_counts,
+    token_files, web_archive,
+)
 from salesmart.llm.encoding import tokenizer_file
-from salesmart.runtime import scratch_path
+from salesmart.runtime import materialize, scratch_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +92,24 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by at least 90 % common three-word shingles."""
     return similar_documents.similar_documents(read_table(spark, folder, "documents"), words_per_shingle=3, percent=90)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by its likeness to the benchmark texts, and draw a quarter of them."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repaired_conversations(conversations: DataFrame, known: DataFrame) -> DataFrame:
+    """The faults, the cheapest repair and a digest of the repaired turns of every ``known`` conversation."""
+    turns = materialize(conversation_repair.number_turns(conversations), "turns")
+    repairs = materialize(conversation_repair.plan_repairs(turns), "repairs")
+    repaired = conversation_repair.repaired_turns(turns, repairs)
+    digests = conversation_repair.digest(repaired, F.concat_ws(":", "role", "text"))
+    found = known.join(repairs, "conv_id", "left").join(digests, "conv_id", "left")
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select(
+        "conv_id",
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
