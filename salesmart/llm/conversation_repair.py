@@ -118,14 +118,15 @@ def number_turns(conversations: DataFrame) -> DataFrame:
     return turns.select("conv_id", "position", "turn", "role", "text", fault.alias("fault"))
 
 
-def _solve(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _solve(parts: Iterator[pd.DataFrame], segment_turns: int) -> Iterator[pd.DataFrame]:
     """Each segment's cheapest edits from every role before it to every role after it."""
     for part in parts:
         repairs = []
         for segment, roles, faults in zip(part["segment"], part["roles"], part["faults"]):
             found = []
+            ends = COMPLETE if len(roles) < segment_turns else FOLLOWING  # a short segment is the last one
             for start in FOLLOWING if segment else [""]:
-                for end in FOLLOWING:
+                for end in ends:
                     if best := cheapest_edits(roles, faults, start, end):
                         found.append({"start": start, "end": end, "cost": best[0], "edits": best[1]})
             repairs.append(found)
@@ -161,7 +162,7 @@ def _summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in SUMMARY.split(", ")])
 
 
-def plan_repairs(turns: DataFrame) -> DataFrame:
+def plan_repairs(turns: DataFrame, segment_turns: int = SEGMENT) -> DataFrame:
     """One row per conversation of numbered ``turns``: its faults, and the cheapest repair.
 
     ``gaps`` counts missing turn numbers, ``illegal`` neighbours whose roles may not follow
@@ -173,37 +174,39 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     role = F.when(known, F.left("role", F.lit(1))).otherwise("-")
     listed = F.array_sort(F.collect_list(F.struct("position", role.alias("role"), "fault")))
     joined = lambda name: F.array_join(F.transform("listed", lambda x: x[name]), "").alias(f"{name}s")
-    segment = F.floor((F.col("position") - 1) / SEGMENT).alias("segment")
+    segment = F.floor((F.col("position") - 1) / segment_turns).alias("segment")
     segments = turns.groupBy("conv_id", segment).agg(
         listed.alias("listed"), F.min("turn").alias("low"), F.max("turn").alias("high"), F.size(F.collect_set("turn")).cast("long").alias("n_numbers")
     )
     segments = segments.select("conv_id", "segment", "low", "high", "n_numbers", joined("role"), joined("fault"))
     whole = "conv_id long, segment long, low double, high double, n_numbers long, roles string, faults string"
-    solved = segments.mapInPandas(_solve, f"{whole}, repairs array<struct<start string, end string, cost long, edits string>>")
+    solved = segments.mapInPandas(lambda parts: _solve(parts, segment_turns), f"{whole}, repairs array<struct<start string, end string, cost long, edits string>>")
     columns = [c for c in solved.columns if c != "conv_id"]
     in_order = solved.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("segments"))
     return in_order.mapInPandas(_summarise, SUMMARY)
 
 
-def _edits(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per turn of the repaired conversations: where it comes from, and its role if that is new."""
-    for part in parts:
-        for conv_id, audit in zip(part["conv_id"], part["audit"]):
-            edit = np.frombuffer(audit.encode(), "S1")
-            stays = edit != DELETE.encode()
-            edit, source = edit[stays], np.cumsum(edit != INSERT.encode())[stays]
-            place = np.arange(1, len(edit) + 1)
+    for rows in batches:
+        columns = []
+        for conv_id, audit in zip(rows.column("conv_id").to_pylist(), rows.column("audit").to_pylist()):
+            edit = np.frombuffer(audit.encode(), np.uint8)
+            stays = edit != ord(DELETE)
+            source = np.cumsum(edit != ord(INSERT))[stays]
+            place = np.arange(1, len(source) + 1)
+            columns.append((np.full(len(source), conv_id), place, source, edit[stays], len(source) - place))
+        if columns:
+            conv_id, place, source, edit, left = map(np.concatenate, zip(*columns))
             # Roles alternate, and an assistant has the last word.
-            role = np.where((len(edit) - place) % 2 == 0, "assistant", "user")
-            own = edit != INSERT.encode()
-            yield pd.DataFrame({
-                "conv_id": conv_id, "place": place, "position": pd.array(source, "Int64").copy(), "new_role": role
-            }).assign(position=lambda x: x["position"].where(own), new_role=lambda x: x["new_role"].where(edit != KEEP.encode()))
+            role = np.where(left % 2 == 0, "assistant", "user").astype(object)
+            found = [pa.array(conv_id), pa.array(place), pa.array(source, mask=edit == ord(INSERT)), pa.array(role, pa.string(), mask=edit == ord(KEEP))]
+            yield pa.record_batch(found, names=["conv_id", "place", "position", "new_role"])
 
 
 def repaired_turns(turns: DataFrame, repairs: DataFrame) -> DataFrame:
     """``conv_id``, ``place`` (from 1), ``role`` and ``text`` of the repaired conversations; inserted texts are empty."""
-    edits = repairs.select("conv_id", "audit").mapInPandas(_edits, "conv_id long, place long, position long, new_role string")
+    edits = repairs.select("conv_id", "audit").mapInArrow(_edits, "conv_id long, place long, position long, new_role string")
     found = edits.join(turns.select("conv_id", "position", "role", "text"), ["conv_id", "position"], "left")
     return found.select("conv_id", "place", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
 

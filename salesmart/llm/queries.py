@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    conversation_repair, decontamination, language, line_dedup, packing, quality, resampling, similar_documents, token_counts,
-    token_files, web_archive,
+    conversation_repair, decontamination, language, line_dedup, packing, personal_data, quality, resampling, similar_documents,
+    token_counts, token_files, web_archive,
 )
 from salesmart.llm.encoding import tokenizer_file
 from salesmart.runtime import materialize, scratch_path
@@ -99,10 +99,10 @@ def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def repaired_conversations(conversations: DataFrame, known: DataFrame) -> DataFrame:
+def repaired_conversations(conversations: DataFrame, known: DataFrame, segment_turns: int = conversation_repair.SEGMENT) -> DataFrame:
     """The faults, the cheapest repair and a digest of the repaired turns of every ``known`` conversation."""
     turns = materialize(conversation_repair.number_turns(conversations), "turns")
-    repairs = materialize(conversation_repair.plan_repairs(turns), "repairs")
+    repairs = materialize(conversation_repair.plan_repairs(turns, segment_turns), "repairs")
     repaired = conversation_repair.repaired_turns(turns, repairs)
     digests = conversation_repair.digest(repaired, F.concat_ws(":", "role", "text"))
     found = known.join(repairs, "conv_id", "left").join(digests, "conv_id", "left")
@@ -113,3 +113,17 @@ def repaired_conversations(conversations: DataFrame, known: DataFrame) -> DataFr
         F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
     )
+
+
+def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn notations of personal data from the documents' own, and find it in all of them."""
+    documents = read_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.fit(documents))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

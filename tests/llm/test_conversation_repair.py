@@ -64,11 +64,10 @@ def conversations() -> dict:
 
 
 @pytest.mark.parametrize("segment", [repair.SEGMENT, 2])
-def test_repairs_equal_the_cheapest_of_all(spark, monkeypatch, conversations, segment):
-    monkeypatch.setattr(repair, "SEGMENT", segment)
+def test_repairs_equal_the_cheapest_of_all(spark, conversations, segment):
     rows = [(i, *t, 1, "x") for i, turns in conversations.items() for t in turns]
     known = spark.range(61).withColumnRenamed("id", "conv_id")
-    got = {r[0]: tuple(r[1:]) for r in repaired_conversations(spark.createDataFrame(rows, SCHEMA), known).collect()}
+    got = {r[0]: tuple(r[1:]) for r in repaired_conversations(spark.createDataFrame(rows, SCHEMA), known, segment).collect()}
     nothing = (0, 0, 0, 0, 0, 0, "", hashlib.sha256(b"").hexdigest())
     assert got == {i: plain(turns) for i, turns in conversations.items()} | {60: nothing}
 
