@@ -29,6 +29,8 @@ WHITE = r"[\x20\x09-\x0D]"
 NOT_WHITE = r"[^\x20\x09-\x0D]"
 #: Turns of a segment, the unit of the search.
 SEGMENT = 256
+#: Turns whose edits one task looks for.
+TASK_TURNS = 20_000
 #: What may follow the role of the last turn; each by its first letter, none before the first turn.
 FOLLOWING = {"": "su", "s": "u", "u": "a", "a": "u"}
 #: A conversation may end here.
@@ -179,6 +181,7 @@ def plan_repairs(turns: DataFrame, segment_turns: int = SEGMENT) -> DataFrame:
         listed.alias("listed"), F.min("turn").alias("low"), F.max("turn").alias("high"), F.size(F.collect_set("turn")).cast("long").alias("n_numbers")
     )
     segments = segments.select("conv_id", "segment", "low", "high", "n_numbers", joined("role"), joined("fault"))
+    segments = segments.repartition(1 + turns.count() // TASK_TURNS)  # few bytes, but much work
     whole = "conv_id long, segment long, low double, high double, n_numbers long, roles string, faults string"
     solved = segments.mapInPandas(lambda parts: _solve(parts, segment_turns), f"{whole}, repairs array<struct<start string, end string, cost long, edits string>>")
     columns = [c for c in solved.columns if c != "conv_id"]

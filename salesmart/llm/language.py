@@ -136,7 +136,8 @@ def fit(labelled: DataFrame, per_language: int = 1500, shards: int = 4, penalty:
         texts = [(b, _scaled(b, c, rarity)) for b, c in zip(part["bins"].map(np.asarray), part["counts"].map(np.asarray))]
         weights = train_weights(texts, [languages.index(x) for x in part["lang"]], len(languages), penalty)
         bins = np.flatnonzero(weights.any(axis=1))
-        return pd.DataFrame({"bin": bins, "weights": list(weights[bins])})
+        # One language needs no weights; the column's type must not depend on there being any.
+        return pd.DataFrame({"bin": bins, "weights": pd.Series(list(weights[bins]), dtype=object)})
 
     training = counted.where(shard < 4 * shards).withColumn("shard", shard % shards)
     trained = training.groupBy("shard").applyInPandas(train, "bin int, weights array<double>")

@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.graph import components
-from salesmart.llm.placement import small_side
+from salesmart.llm.placement import slices_of_text, small_side
 from salesmart.llm.signature_tree import SignatureTree
 from salesmart.runtime import materialize
 
 #: A task compares so many sets at most in one tree; larger blocks are split.
 TASK_SETS = 10_000
+#: And so many shingles, about.
+TASK_SHINGLES = 5_000_000
 #: Sets of a large block that all others are compared with first.
 PIVOTS = 3
 
@@ -99,6 +101,27 @@ def similar_documents(documents: DataFrame, words_per_shingle: int = 5, percent:
     are linked to nothing.  Rows that share a ``doc_id`` are linked through it; rows
     without one are linked to nothing and have no component.
     """
+    repeated = documents.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return _groups(documents, words_per_shingle, percent)
+    # Rows that share an id get numbers of their own, and links between them.
+    row = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id()).alias("row")
+    rows = materialize(documents.select(F.col("doc_id").cast("long").alias("doc_id"), row, "text"), "numbered-rows")
+    found = materialize(_groups(rows.select(F.col("row").alias("doc_id"), "text"), words_per_shingle, percent), "groups-of-rows")
+    shared = rows.where("row IS NOT NULL").groupBy("doc_id").agg(F.min("row").alias("b"))
+    same_id = rows.join(shared, "doc_id").select(F.col("row").alias("a"), "b")
+    joined = components(found.where("component_id IS NOT NULL").select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(same_id))
+    groups = rows.select("doc_id", "row").where("row IS NOT NULL").join(joined.withColumnRenamed("node", "row"), "row", "left")
+    groups = materialize(groups.select("doc_id", "row", F.coalesce("component", "row").alias("component")), "row-components")
+    least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = groups.join(least, "component").select("doc_id", "row", "component_id")
+    sizes = found.select(F.col("doc_id").alias("row"), "n_shingles")
+    without_id = sizes.where("row IS NULL").select(F.lit(None).cast("long"), "n_shingles", F.lit(None).cast("long"))
+    return named.join(sizes, "row").select("doc_id", "n_shingles", "component_id").union(without_id)
+
+
+def _groups(documents: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Groups of documents whose ids are unique, where they have one."""
     read = materialize(_keys_of_sets(documents, words_per_shingle, percent), "part-keys")
     known = read.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = known.groupBy("set_key").agg(F.min("doc_id").alias("node"))
@@ -108,7 +131,6 @@ def similar_documents(documents: DataFrame, words_per_shingle: int = 5, percent:
     links = _links_in_blocks(documents, blocks, words_per_shingle, percent)
     joined = components(links).select("node", "component")
     component = first.join(joined, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
-    # Rows with one doc_id and different texts meet through the smallest component.
     of_row = read.select("doc_id", "n_shingles", "set_key").join(component, "set_key", "left")
     return of_row.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
@@ -134,7 +156,7 @@ def _keys_of_sets(documents: DataFrame, words_per_shingle: int, percent: int) ->
     """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``part_keys``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in (part for batch in batches for part in slices_of_text(batch)):
             sets = shingle_sets(rows.column("text").to_pylist(), words_per_shingle)
             sizes = [len(s) for s in sets]
             parts = [part_keys(s, percent).view(np.int64) for s in sets]
@@ -162,7 +184,8 @@ def _links_in_blocks(documents: DataFrame, blocks: DataFrame, words_per_shingle:
     placed = blocks.join(sizes, "component").select("node", F.col("component").alias("block"), "n_sets")
     sets = materialize(_whole_sets(documents, materialize(placed, "blocks"), words_per_shingle), "whole-sets")
     small, large = sets.where(F.col("n_sets") <= TASK_SETS), sets.where(F.col("n_sets") > TASK_SETS)
-    n_tasks = max(1, -(-small.count() // TASK_SETS))
+    n_sets, n_shingles = small.agg(F.count("*"), F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()
+    n_tasks = 1 + max(n_sets // TASK_SETS, n_shingles // TASK_SHINGLES)
     alone = F.lit(None).cast("long")
     tasks = small.select(F.pmod(F.xxhash64("block"), F.lit(n_tasks)).alias("task"), alone.alias("other_task"), "block", "node", "shingles", alone.alias("settled"))
     if large.isEmpty():
@@ -175,7 +198,7 @@ def _whole_sets(documents: DataFrame, placed: DataFrame, words_per_shingle: int)
     """All shingles of the placed nodes, read from their texts again."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in (part for batch in batches for part in slices_of_text(batch)):
             sets = [s.view(np.int64) for s in shingle_sets(rows.column("text").to_pylist(), words_per_shingle)]
             offsets = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
             values = pa.array(np.concatenate(sets) if sets else np.empty(0, np.int64))
@@ -205,7 +228,8 @@ def _pairs_of_parts(large: DataFrame, to_pivots: DataFrame) -> DataFrame:
     settled = components(to_pivots).withColumnRenamed("component", "settled")
     known = large.join(settled, "node", "left")
     group = ["block", "settled"]
-    n_parts = known.groupBy(*group).agg(F.ceil(2 * F.count("*") / TASK_SETS).alias("n_parts"))
+    filled = F.greatest(F.count("*") / TASK_SETS, F.sum(F.size("shingles")) / TASK_SHINGLES)
+    n_parts = known.groupBy(*group).agg(F.ceil(2 * filled).alias("n_parts"))
     n_parts = n_parts.select(F.struct(*group).alias("of"), "n_parts")
     same = (known["block"] == n_parts["of.block"]) & known["settled"].eqNullSafe(n_parts["of.settled"])
     part = F.xxhash64("block", F.coalesce("settled", F.lit(-1)), F.pmod(F.xxhash64("node", F.lit("part")), F.col("n_parts")))

@@ -169,3 +169,12 @@ def test_similar_sets_have_an_equal_part(percent):
         other = np.union1d(rnd.permutation(one)[gone:], rnd.integers(0, 1 << 64, new, dtype=np.uint64))
         common = np.intersect1d(similar.part_keys(one, percent), similar.part_keys(other, percent))
         assert len(common) or np.array_equal(one, other)
+
+
+def test_texts_that_share_an_id_link_their_groups(spark, texts):
+    near = texts[21].replace(" ", " altered ", 1)
+    rows = [(1, texts[20]), (5, texts[20]), (5, texts[21]), (9, near), (9, near), (12, texts[30]), (None, near), (13, None)]
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(((r.doc_id or 0), r.component_id) for r in found.collect()) == [
+        (0, None), (1, 1), (5, 1), (5, 1), (9, 1), (9, 1), (12, 12), (13, 13),
+    ]
