@@ -14,7 +14,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import approx, churn, layers, marts, quality, refresh, reports
+from salesmart.plans import (
+    approx, backtest, baskets, churn, demand, layers, marts, migration, quality, refresh, reports, restatement, silver,
+)
 from salesmart.plans.layers import DEFAULT_AS_OF
 from salesmart.sources.extracts import read_extract, read_role_grants, source_path
 from salesmart.sources.schemas import RAW_SCHEMAS
@@ -125,6 +127,22 @@ def publish_reports(spark: SparkSession, source_dir: str, wh: Warehouse | None =
     return refresh.publish_reports(wh, as_of)
 
 
+def refresh_from_csv(spark: SparkSession, csv_dir: str, wh: Warehouse | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild every layer from headed ``<table>.csv`` files; rows and filled values of the cleaned and business tables."""
+    wh = wh or Warehouse(spark)
+    refresh.complete_refresh(spark, wh, csv_dir, as_of, fmt="csv")
+    return refresh.filled_values(wh)
+
+
+def warehouse_catalog(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Create and fill the layers under lasting names (``silver.crm_cust_info``) and list all their columns."""
+    wh = Warehouse(spark, root, named=True)
+    wh.create_layers()
+    refresh.complete_refresh(spark, wh, source_dir, as_of)
+    refresh.publish_reports(wh, as_of)
+    return refresh.named_columns(spark)
+
+
 # --- cleaned layer -----------------------------------------------------------
 
 
@@ -403,3 +421,39 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_rfm_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_rfm_segmentation(_ctx(spark, source_dir).churn.labels)
+
+
+# --- looking back and ahead ----------------------------------------------------------
+
+
+def churn_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well churn could have been foretold at the start of each past quarter."""
+    return backtest.churn_backtest(_ctx(spark, source_dir).star.fact_sales)
+
+
+def rfm_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves between RFM segments per quarter."""
+    return migration.rfm_segment_migration(_ctx(spark, source_dir).star.fact_sales)
+
+
+def monthly_sales_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order month's sales as known at later month ends."""
+    lines = silver.clean_sales(_ctx(spark, source_dir).raw["crm_sales_details"], keep_load_ts=True)
+    return restatement.monthly_sales_restatement(lines)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders."""
+    return baskets.products_bought_together(_ctx(spark, source_dir).silver["crm_sales_details"])
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per current product for the next three months, and a test on the last three."""
+    cleaned = _ctx(spark, source_dir).silver
+    return demand.product_demand_forecast(cleaned["crm_sales_details"], cleaned["crm_prd_info"])
+
+
+def crm_erp_customer_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers on whom the CRM and ERP extracts disagree."""
+    cleaned = _ctx(spark, source_dir).silver
+    return quality.crm_erp_customer_conflicts(cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"])

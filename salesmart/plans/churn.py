@@ -85,7 +85,7 @@ def churn_labels(features: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
 
 
 def churn_rate(labels: DataFrame) -> DataFrame:
-    """Churn rate over all labelled customers, taken before incomplete ones are dropped."""
+    """Churn rate over all labelled customers, taken before incomplete ones are dropped; NULL without customers."""
     return labels.agg(
         F.count(F.lit(1)).alias("customers"),
         F.coalesce(F.sum("churned"), F.lit(0)).cast("long").alias("churned"),
@@ -93,7 +93,7 @@ def churn_rate(labels: DataFrame) -> DataFrame:
     ).select(
         "customers",
         "churned",
-        F.round(F.lit(100.0) * F.col("churned") / F.col("customers"), 1).cast("double").alias("churn_rate_pct"),
+        F.round(F.try_divide(F.lit(100.0) * F.col("churned"), F.col("customers")), 1).cast("double").alias("churn_rate_pct"),
         "dropped",
     )
 
@@ -417,13 +417,14 @@ def _base(col: str, cuts: list) -> Column:
     return base
 
 
-def rfm_scores(complete: DataFrame, cuts: dict[str, list]) -> DataFrame:
+def rfm_scores(complete: DataFrame, cuts: dict[str, list], keep: tuple[str, ...] = ("customer_key",)) -> DataFrame:
+    """Scores and band of each row; ``cuts`` holds the cut points of each measure, as values or columns."""
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     band = None
     for lo, name in RFM_BANDS:
         band = F.when(total >= lo, F.lit(name)) if band is None else band.when(total >= lo, F.lit(name))
     return complete.select(
-        "customer_key",
+        *keep,
         (F.lit(6) - _base("recency_days", cuts["recency_days"])).cast("int").alias("r_score"),
         _base("frequency", cuts["frequency"]).cast("int").alias("f_score"),
         _base("monetary", cuts["monetary"]).cast("int").alias("m_score"),

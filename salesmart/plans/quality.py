@@ -417,3 +417,31 @@ def fact_sales_as_of_version(clean_sales: DataFrame, clean_products: DataFrame)
         "unit_cost",
         margin.cast("decimal(22,2)").alias("line_margin"),
     )
+
+
+def crm_erp_customer_conflicts(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer numbers on which the cleaned CRM and ERP tables disagree.
+
+    A number is listed if one of the three tables lacks it, if CRM and ERP give opposite
+    genders, or if it has several birthdates.  Numbers are compared in upper case; blank
+    ones are left out.
+    """
+
+    def per_number(table: DataFrame, number: str, *facts: Column) -> DataFrame:
+        rows = table.withColumn("customer_number", F.upper(number)).where("customer_number != ''")
+        return rows.groupBy("customer_number").agg(*facts)
+
+    says = lambda column, gender, name: F.coalesce(F.bool_or(F.col(column) == gender), F.lit(False)).alias(name)
+    crm = per_number(customers, "cst_key", F.count("*").alias("crm_rows"), says("cst_gndr", "Male", "crm_male"), says("cst_gndr", "Female", "crm_female"))
+    erp = per_number(
+        demographics, "cid", F.count("*").alias("demographic_rows"), says("gen", "Male", "erp_male"), says("gen", "Female", "erp_female"),
+        F.count_distinct("bdate").alias("birthdates"),
+    )
+    places = per_number(locations, "cid", F.count("*").alias("location_rows"))
+    numbers = ["crm_rows", "demographic_rows", "location_rows"]
+    opposite = (F.col("crm_male") & F.col("erp_female")) | (F.col("crm_female") & F.col("erp_male"))
+    found = crm.join(erp, "customer_number", "full").join(places, "customer_number", "full").select(
+        "customer_number", *(F.coalesce(c, F.lit(0)).alias(c) for c in numbers),
+        F.coalesce(opposite, F.lit(False)).alias("gender_conflict"), F.coalesce("birthdates", F.lit(0)).alias("birthdates"),
+    )
+    return found.where((F.least(*numbers) == 0) | F.col("gender_conflict") | (F.col("birthdates") > 1))

@@ -13,11 +13,15 @@ import logging
 import time
 import warnings
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import reports, star
 from salesmart.plans import silver as S
+from salesmart.runtime import without_leftovers
 from salesmart.sources.extracts import read_extracts
 from salesmart.sources.schemas import GOLD_TABLES, RAW_SCHEMAS, SOURCE_TABLES
 from salesmart.sources.warehouse import Warehouse, silver_schema
@@ -32,6 +36,8 @@ LAYER_COUNTS_SCHEMA = "layer string, table_name string, row_count bigint"
 REPORT_SCHEMA = "report_name string, row_count bigint"
 log = logging.getLogger(__name__)
 
+LAYER_TABLES = {"bronze": SOURCE_TABLES, "silver": SOURCE_TABLES, "gold": GOLD_TABLES}
+REPORTS = ["report_customers", "report_products"]
 REFRESH_STEPS = ["ingest_bronze", "load_silver", "publish_gold", "validate_gold"]
 
 
@@ -122,7 +128,8 @@ def publish_gold(wh: Warehouse) -> StepResult:
     out = StepResult()
     for name, table in build.items():
         try:
-            wh.replace(table(), "gold", name)
+            with without_leftovers(wh.spark):
+                wh.replace(table(), "gold", name)
             n = _count(wh, "gold", name)
         except Exception as exc:
             raise LoadFailed(f"publishing {name} failed: {exc}", out.rows) from exc
@@ -174,10 +181,8 @@ def refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_of, fmt: str
             elif step == "publish_gold":
                 r = publish_gold(wh)
             else:
-                with warnings.catch_warnings(record=True) as caught:
-                    warnings.simplefilter("always")
-                    r = validate_gold(wh)
-                status = "WARN" if caught else "OK"
+                r = validate_gold(wh)
+                status = "OK" if all(row[2] == "OK" for row in r.rows) else "WARN"
                 audit.append((step, status, 0, started, time.perf_counter() - t))
                 continue
             audit.append((step, "OK", r.rows_written, started, time.perf_counter() - t))
@@ -193,10 +198,16 @@ def refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_of, fmt: str
     return df
 
 
+def complete_refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_of, fmt: str = "parquet") -> None:
+    """Run all steps; raise ``LoadFailed`` if one has failed."""
+    failed = [r.step for r in refresh(spark, wh, source_dir, as_of, fmt).collect() if r.status == "FAILED"]
+    if failed:
+        raise LoadFailed(f"refresh failed at {failed[0]}", [])
+
+
 def layer_counts(wh: Warehouse, layers=("bronze", "silver", "gold")) -> DataFrame:
     """Row count of the current version of every layer table."""
-    names = {"bronze": SOURCE_TABLES, "silver": SOURCE_TABLES, "gold": GOLD_TABLES}
-    rows = [(layer, name, _count(wh, layer, name)) for layer in layers for name in names[layer]]
+    rows = [(layer, name, _count(wh, layer, name)) for layer in layers for name in LAYER_TABLES[layer]]
     return wh.spark.createDataFrame(rows, LAYER_COUNTS_SCHEMA)
 
 
@@ -206,13 +217,43 @@ def restart_refresh(spark: SparkSession, wh: Warehouse, source_dir: str, as_of)
     Every layer is rebuilt from the sources into new versions; half-written
     versions of the stopped run have no commit marker and stay invisible.
     """
-    audit = refresh(spark, wh, source_dir, as_of).collect()
-    failed = [r.step for r in audit if r.status == "FAILED"]
-    if failed:
-        raise LoadFailed(f"refresh failed at {failed[0]}", [])
+    complete_refresh(spark, wh, source_dir, as_of)
     return layer_counts(wh)
 
 
+def filled_values(wh: Warehouse, layers=("silver", "gold")) -> DataFrame:
+    """Rows of every table, and how many of its values are neither NULL nor empty text."""
+    found = []
+    for layer, name in [(layer, name) for layer in layers for name in LAYER_TABLES[layer]]:
+        table = wh.read(layer, name)
+        filled = reduce(add, (F.count(F.nullif(F.col(c).cast("string"), F.lit(""))) for c in table.columns))
+        names = F.lit(layer).alias("layer"), F.lit(name).alias("table_name")
+        found.append(table.agg(F.count("*").alias("row_count"), filled.alias("filled_values")).select(*names, "row_count", "filled_values"))
+    return reduce(DataFrame.union, found)
+
+
+def named_columns(spark: SparkSession) -> DataFrame:
+    """Every column of the layers' tables and reports, read by their names in Spark's catalog.
+
+    Gives its place from 1, its type (timestamps with and without time zone are both
+    ``timestamp``), the table's rows and those where the column is not NULL.
+    """
+    found = []
+    for layer, name in [(layer, name) for layer in LAYER_TABLES for name in LAYER_TABLES[layer]] + [("gold", r) for r in REPORTS]:
+        table = spark.table(f"{layer}.{name}")
+        counts = table.agg(F.count("*").alias("row_count"), *(F.count(c).alias(c) for c in table.columns))
+        columns = [
+            F.struct(
+                F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString().removesuffix("_ntz")).alias("column_type"), F.col(f.name).alias("filled_rows"),
+            )
+            for i, f in enumerate(table.schema, 1)
+        ]
+        listed = counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", F.explode(F.array(*columns)).alias("c"))
+        found.append(listed.select("layer", "table_name", "c.position", "c.column_name", "c.column_type", "row_count", "c.filled_rows"))
+    return reduce(DataFrame.union, found)
+
+
 def publish_reports(wh: Warehouse, as_of) -> DataFrame:
     """Store both KPI reports over the current gold tables and register them as views."""
     fact = wh.read("gold", "fact_sales")

@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_watched: list[list[str]] = []
+
 
 class MissingCheckpointDir(RuntimeError):
     pass
@@ -51,5 +55,29 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     columnar, so later scans read only the columns they need.
     """
     path = scratch_path(df.sparkSession, name)
+    if _watched:
+        _watched[-1].append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as Hadoop objects."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+@contextmanager
+def without_leftovers(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables written inside the block when it ends.
+
+    For steps whose results are stored by then.  DataFrames that were built from
+    such a table can no longer be read afterwards.
+    """
+    _watched.append([])
+    try:
+        yield
+    finally:
+        for path in _watched.pop():
+            fs, found = hadoop_path(spark, path)
+            fs.delete(found, True)

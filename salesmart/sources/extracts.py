@@ -8,12 +8,14 @@ table is written.  Values are kept exactly as received.
 
 from __future__ import annotations
 
+import csv
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.runtime import hadoop_path
 from salesmart.sources.schemas import RAW_SCHEMAS, ROLE_GRANTS_SCHEMA
 
 
@@ -42,9 +44,7 @@ SPREAD_MIN_BYTES = 512 * 1024
 
 
 def _input_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = hadoop_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
 
 
@@ -67,6 +67,42 @@ def source_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{name}.{'parquet' if fmt == 'parquet' else 'csv'}")
 
 
+def csv_headers(spark: SparkSession, path: str) -> list[list[str]]:
+    """The column names, in lower case, that each CSV file at ``path`` starts with."""
+    jvm = spark.sparkContext._jvm
+    fs, p = hadoop_path(spark, path)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for file in sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isFile() and s.getPath().getName()[0] not in "._"):
+        _, file = hadoop_path(spark, file)
+        stream, codec = fs.open(file), codecs.getCodec(file)
+        try:
+            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+            found.append([c.lower() for c in next(csv.reader([(lines.readLine() or "").removeprefix("\ufeff")]), [])])
+        finally:
+            stream.close()
+    return found
+
+
+def _read_csv(spark: SparkSession, path: str, name: str, declared: T.StructType) -> DataFrame:
+    """Headed CSV as most tools write it: quotes are doubled inside quoted fields, which may span lines.
+
+    Such a file can only be read from its start, so each is one task; large extracts
+    should be delivered as several files.  Where rows end in CR LF, such a break inside
+    a field becomes LF.
+    """
+    headers = csv_headers(spark, path)
+    # Exports of the source system do not say when a line landed; it is then unknown (null).
+    found = [f for f in declared.fields if f.name != LANDED_AT or all(LANDED_AT in h for h in headers)]
+    for header in headers or [[]]:
+        if header != [f.name.lower() for f in found]:
+            raise SchemaMismatch(f"{name}: CSV header {header} does not match {declared.fieldNames()}")
+    options = {"header": True, "multiLine": True, "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows = spark.read.schema(T.StructType(found)).options(**options).csv(path)
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in declared.fields if f not in found}
+    return spread(rows.withColumns(missing) if missing else rows, path)
+
+
 def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract with its declared all-text schema, checking its columns."""
     declared = RAW_SCHEMAS[name] if name in RAW_SCHEMAS else ROLE_GRANTS_SCHEMA
@@ -76,22 +112,7 @@ def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
         _check_columns(name, df.schema, declared)
         return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields]), path)
     if fmt == "csv":
-        header = [c.lower() for c in spark.read.option("header", True).csv(path).columns]
-        # Exports of the source system do not say when a line landed; it is then unknown (null).
-        found = [f for f in declared.fields if f.name != LANDED_AT or LANDED_AT in header]
-        if header != [f.name.lower() for f in found]:
-            raise SchemaMismatch(f"{name}: CSV header {header} does not match {declared.fieldNames()}")
-        rows = (
-            spark.read.schema(T.StructType(found))
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("emptyValue", "")
-            .csv(path)
-        )
-        missing = {f.name: F.lit(None).cast(f.dataType) for f in declared.fields if f not in found}
-        return spread(rows.withColumns(missing) if missing else rows, path)
+        return _read_csv(spark, path, name, declared)
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 

@@ -8,10 +8,13 @@ the newest committed whole version and the committed additions after it.  A writ
 (lost driver, killed job) therefore never becomes visible, and rerunning the
 refresh from the sources brings every table back to a consistent state.
 
-Older versions are left in place for the operator to expire; the library only
-ever creates folders.  The file system is reached through Hadoop's
-``FileSystem`` API, so the root may be any path the cluster can write
-(HDFS, object stores, a shared mount).
+Older versions are left in place.  ``expire`` deletes those that the same
+``Warehouse`` object wrote and names the rest for the operator to delete.  The
+file system is reached through Hadoop's ``FileSystem`` API, so the root may be any
+path the cluster can write (HDFS, object stores, a shared mount).
+
+A ``named`` warehouse also keeps a lasting view ``layer.table`` in Spark's catalog
+for every table, always over its current rows, so other sessions find it by name.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salesmart.runtime import scratch_path
+from salesmart.runtime import hadoop_path, scratch_path
 from salesmart.sources.schemas import RAW_SCHEMAS, SILVER_SCHEMAS
 
 LAYERS = ("bronze", "silver", "gold")
@@ -36,26 +39,22 @@ class TableNotFound(LookupError):
 class Warehouse:
     """Layered tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, named: bool = False):
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
+        self.named = named
+        self._written: set[str] = set()
 
     # --- file system -----------------------------------------------------------
 
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, p
-
     def _children(self, path: str) -> list[str]:
-        fs, p = self._fs_path(path)
+        fs, p = hadoop_path(self.spark, path)
         if not fs.exists(p):
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
     def _committed(self, path: str) -> bool:
-        fs, p = self._fs_path(f"{path}/{_SUCCESS}")
+        fs, p = hadoop_path(self.spark, f"{path}/{_SUCCESS}")
         return bool(fs.exists(p))
 
     # --- tables ------------------------------------------------------------------
@@ -94,9 +93,37 @@ class Warehouse:
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         path = f"{self.table_dir(layer, name)}/v={self._next_stamp(layer, name):020d}-{uuid.uuid4().hex[:8]}{suffix}"
+        self._written.add(path)
         df.write.mode("errorifexists").parquet(path)
+        if self.named:
+            self._name(layer, name)
         return path
 
+    def _name(self, layer: str, name: str) -> None:
+        """Point the catalog's view ``layer.name`` at the table's current rows."""
+        fs, _ = hadoop_path(self.spark, self.root)
+        paths = [fs.makeQualified(hadoop_path(self.spark, v)[1]).toString() for v in self.versions(layer, name)]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS " + " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths))
+
+    def tables(self) -> list[tuple[str, str]]:
+        """Layer and name of every table with a committed version."""
+        found = [(layer, name) for layer in self._children(self.root) for name in self._children(f"{self.root}/{layer}")]
+        return [t for t in found if self.exists(*t)]
+
+    def expire(self, layer: str, name: str) -> list[str]:
+        """Delete the versions that no longer hold the table's current rows.
+
+        Only folders written by this object are deleted.  Those of earlier runs are
+        returned, for the operator to delete.
+        """
+        base, current = self.table_dir(layer, name), self.versions(layer, name)
+        old = [f"{base}/{v}" for v in self._children(base) if v.startswith("v=") and f"{base}/{v}" not in current]
+        for path in self._written.intersection(old):
+            fs, p = hadoop_path(self.spark, path)
+            fs.delete(p, True)
+        return [path for path in old if path not in self._written]
+
     def replace(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None = None) -> str:
         """Fully replace a table with ``df``; the new content appears atomically.
 
