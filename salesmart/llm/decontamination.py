@@ -3,7 +3,8 @@
 Words are compared in lower case without punctuation.  Every run of 13 words of
 an item is a window (a shorter item is one window).  The windows' hashes are
 broadcast, every position of every document is looked up, and hits are verified
-word by word.  Only column functions and joins are used.
+word by word.  Windows too many to broadcast are met by the hashes of all positions,
+which are shuffled without any words.  Only column functions and joins are used.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.runtime import materialize
 
 WINDOW_WORDS = 13
-#: Up to so many windows (of 13 words at most) are broadcast; more are joined by a shuffle.
+#: Up to so many windows (of 13 words at most) are broadcast; for more, positions are shuffled.
 BROADCAST_WINDOWS = 500_000
 
 
@@ -45,14 +46,20 @@ def find_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
     from 0), ``length`` in words and the window's ``items``."""
     count, lengths = windows.agg(F.count("*"), F.collect_set(F.size("window"))).first()
     keyed = windows.select(F.xxhash64("window").alias("key"), F.size("window").alias("length"), "window", "items")
-    keyed = F.broadcast(keyed) if count <= BROADCAST_WINDOWS else keyed
     texts = documents.select("doc_id", _key().alias("text_key"), words("text").alias("words"))
     places = texts.select("doc_id", "text_key", "words", F.posexplode("words").alias("start", "word"))
     sizes = F.explode(F.array(*map(F.lit, sorted(lengths)))) if len(lengths) > 1 else F.lit((lengths or [1])[0])
     places = places.select("doc_id", "text_key", "words", "start", sizes.alias("length"))
     places = places.where(F.col("start") + F.col("length") <= F.size("words"))
     here = F.slice("words", F.col("start") + 1, F.col("length"))
-    matched = places.select("*", F.xxhash64(here).alias("key")).join(keyed, ["key", "length"])
+    places = places.select("*", F.xxhash64(here).alias("key"))
+    if count <= BROADCAST_WINDOWS:
+        matched = places.join(F.broadcast(keyed), ["key", "length"])
+    else:
+        met = materialize(places.drop("words").join(keyed.select("key", "length"), ["key", "length"], "left_semi").distinct(), "met-windows")
+        matched = met.join(keyed, ["key", "length"]).withColumnsRenamed({"doc_id": "met_id", "text_key": "met_key"})
+        same = texts["doc_id"].eqNullSafe(matched["met_id"]) & (texts["text_key"] == matched["met_key"])
+        matched = texts.join(matched, same)
     return matched.where(here == F.col("window")).select("doc_id", "text_key", "start", "length", "items")
 
 

@@ -3,8 +3,10 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from salesmart.llm import decontamination
 from salesmart.llm.decontamination import contamination, remove_contaminated
 from salesmart.llm.language import fit, identify
 from salesmart.llm.quality import judge, keep_good
@@ -67,7 +69,9 @@ def brute_force(texts: dict, items: list[tuple]) -> dict:
     return out
 
 
-def test_contamination(spark, documents, texts):
+@pytest.mark.parametrize("broadcast_windows", [500_000, 0])
+def test_contamination(spark, documents, texts, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
     long, short = " ".join(texts[7].split()[3:25]), " ".join(texts[60].split()[100:104])
     items = [(10, re.sub("[a-z]+", lambda m: m[0].upper(), long)), (9, long), (3, short), (4, None), (5, "?!"), (6, "not in any text at all")]
     found = contamination(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
@@ -76,7 +80,9 @@ def test_contamination(spark, documents, texts):
     assert expected[7][3] and expected[7][2] == ["10", "9"] and expected[60][1] and not expected[60][3]
 
 
-def test_contamination_of_repeated_rows_and_empty_tables(spark, with_repeats, no_documents, texts):
+@pytest.mark.parametrize("broadcast_windows", [500_000, 0])
+def test_contamination_of_repeated_rows_and_empty_tables(spark, with_repeats, no_documents, texts, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
     items = spark.createDataFrame([(1, texts[2]), (2, texts[4])], "item_id long, text string")
     found = contamination(with_repeats, items).collect()
     assert sorted((r.doc_id or 0, r.contaminated) for r in found) == [(0, False), (0, True), (1, False), (1, False), (2, False), (2, True)]
