@@ -10,21 +10,20 @@ caller, so a stopped job restarts where it left off:
   (order date, order) into a folder named after the batch id.  A replayed
   batch rewrites the same folder with the same rows, so nothing is counted
   twice; the daily totals merge the partials;
-* ``late_sales_stream`` adds a lateness bound on the order date.  Lines whose
-  order date is older than the watermark in force when they arrive are set
-  aside, and a day is final once the watermark has passed it.
+* ``late_sales_stream`` adds a lateness bound on the order date, kept by Spark's
+  watermark.  A day is final once the watermark has reached it; lines that arrive
+  after that are set aside.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions import measures as M
 from salesmart.plans import silver as S
+from salesmart.runtime import hadoop_path
 from salesmart.sources.schemas import RAW_SCHEMAS
 
 TOTAL = M.TOTAL_TYPE
@@ -111,70 +110,60 @@ def daily_sales(spark: SparkSession, out: str) -> DataFrame:
 
 # --- lateness bound ---------------------------------------------------------------
 
+#: One group of lines that the stream takes as a whole: those of one day in one ingested file.
+_GROUP = "order_date date, file string, lines bigint"
+
 
 def late_sales_stream(
     spark: SparkSession, landing: str, out: str, checkpoint: str, lateness_days: int = LATENESS_DAYS,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
-) -> StreamingQuery:
-    """Daily totals under a watermark of (latest order date seen) - ``lateness_days``.
-
-    Per micro-batch: lines older than the watermark in force are written to
-    ``late``; the others add partial totals; the advanced watermark is stored
-    as one row named after the batch id.  All three writes are idempotent for
-    a replayed batch.
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Take in all landed lines, then finalise the days that the watermark has reached.
+
+    The watermark is the latest order date of earlier micro-batches less
+    ``lateness_days``.  All lines are kept under ``out/lines``.  A second stream reads
+    them and counts the lines of every day and file, so its state holds no more than
+    the open days.  Spark drops groups behind the watermark and emits the others,
+    once their day is final, to ``out/final``.  Run it again after new files have landed.
     """
-    lines = S.clean_sales(sales_file_stream(spark, landing, max_files_per_trigger), keep_load_ts=True)
+    ingest_sales_stream(spark, landing, f"{out}/lines", f"{checkpoint}/lines", max_files_per_trigger)
+    reader = spark.readStream.schema(read_ingested(spark, f"{out}/lines").schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    dated = _with_file(reader.parquet(f"{out}/lines")).withColumn("day", F.col("sls_order_dt").cast("timestamp"))
+    groups = dated.withWatermark("day", f"{lateness_days} days").groupBy("day", "file").agg(F.count("*").alias("lines"))
+    final = groups.select(F.to_date("day").alias("order_date"), "file", "lines")
+    writer = final.writeStream.format("parquet").option("path", f"{out}/final").option("checkpointLocation", f"{checkpoint}/final")
+    _run(writer.outputMode("append"), available_now=True)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        wm = current_watermark(spark, out, before_batch=batch_id)
-        # The batch is read three times below; keep it for the duration of the batch.
-        dated = batch.where(F.col("sls_order_dt").isNotNull()).persist()
-        too_old = F.col("sls_order_dt") < F.lit(wm).cast("date") if wm is not None else F.lit(False)
-        dated.where(too_old).write.mode("overwrite").parquet(f"{out}/late/batch={batch_id:012d}")
-        _partials(dated.where(~too_old)).write.mode("overwrite").parquet(f"{out}/parts/batch={batch_id:012d}")
-        newest = dated.agg(F.max("sls_order_dt")).first()[0]
-        bounds = [d for d in (wm, newest and newest - dt.timedelta(days=lateness_days)) if d is not None]
-        advanced = max(bounds) if bounds else None
-        spark.createDataFrame([(advanced,)], "wm date").write.mode("overwrite").parquet(
-            f"{out}/watermark/batch={batch_id:012d}"
-        )
-        dated.unpersist()
 
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+def _with_file(lines: DataFrame) -> DataFrame:
+    return lines.where("sls_order_dt IS NOT NULL").select("*", F.col("_metadata.file_name").alias("file"))
+
 
+def sales_by_lateness(spark: SparkSession, out: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Every dated line with ``final`` (its day is) and ``late`` (it came after that).
 
-def current_watermark(spark: SparkSession, out: str, before_batch: int | None = None):
-    """The watermark after the last stored batch (or before ``before_batch``); None if none."""
-    try:
-        wm = spark.read.parquet(f"{out}/watermark")
-    except Exception:
-        return None
-    if before_batch is not None:
-        wm = wm.where(F.col("batch") < before_batch)
-    return wm.agg(F.max("wm")).first()[0]
-
-
-def late_sales_daily(spark: SparkSession, out: str) -> DataFrame:
-    """Daily totals of on-time lines with ``final`` (the watermark has passed the day)
-    and ``late_lines`` (lines of that day set aside as too late)."""
-    totals = daily_sales(spark, out)
-    wm = current_watermark(spark, out)
-    try:
-        late = spark.read.parquet(f"{out}/late").groupBy(F.col("sls_order_dt").alias("_ld")).agg(
-            F.count(F.lit(1)).alias("late_lines")
-        )
-    except Exception:
-        late = spark.createDataFrame([], "_ld date, late_lines bigint")
-    joined = totals.join(late, totals["order_date"] == late["_ld"], "full")
-    day = F.coalesce(F.col("order_date"), F.col("_ld"))
-    final = (day < F.lit(wm).cast("date")) if wm is not None else F.lit(False)
-    return joined.select(
-        day.alias("order_date"),
-        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-        F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity"),
-        F.coalesce("sales", F.lit(0)).cast(TOTAL).alias("sales"),
-        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-        F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines"),
-        final.alias("final"),
+    Call it between runs of ``late_sales_stream``, with the same ``lateness_days``.
+    """
+    lines = _with_file(read_ingested(spark, f"{out}/lines"))
+    reached = lines.agg(F.date_sub(F.max("sls_order_dt"), lateness_days)).first()[0]
+    fs, path = hadoop_path(spark, f"{out}/final")
+    counted = spark.read.schema(_GROUP).parquet(f"{out}/final") if fs.exists(path) else spark.createDataFrame([], _GROUP)
+    counted = counted.select(F.col("order_date").alias("_day"), F.col("file").alias("_file"))
+    on_time = (F.col("sls_order_dt") == F.col("_day")) & (F.col("file") == F.col("_file"))
+    final = F.col("sls_order_dt") <= F.lit(reached)
+    return lines.join(counted, on_time, "left").select(*lines.columns, final.alias("final"), (final & F.col("_day").isNull()).alias("late")).drop("file")
+
+
+def late_sales_daily(spark: SparkSession, out: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Daily totals of the lines on time, the number of ``late_lines`` set aside, and whether the day is ``final``."""
+    on_time = ~F.col("late")
+    return sales_by_lateness(spark, out, lateness_days).groupBy(F.col("sls_order_dt").alias("order_date")).agg(
+        F.count_if(on_time).alias("lines"),
+        F.coalesce(F.sum(F.when(on_time, F.col("sls_quantity"))), F.lit(0)).cast("long").alias("quantity"),
+        F.coalesce(F.sum(F.when(on_time, F.col("sls_sales"))), F.lit(0)).cast(TOTAL).alias("sales"),
+        F.count_distinct(F.when(on_time, _order_key())).alias("orders"),
+        F.count_if("late").alias("late_lines"),
+        F.bool_or("final").alias("final"),
     )
