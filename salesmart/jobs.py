@@ -15,9 +15,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import (
-    approx, backtest, baskets, churn, demand, layers, marts, migration, quality, refresh, reports, restatement, silver,
+    approx, backtest, baskets, churn, customer_value, demand, layers, marts, migration, quality, refresh, reports, restatement,
+    risk_changes, silver,
 )
 from salesmart.plans.layers import DEFAULT_AS_OF
+from salesmart.runtime import scratch_path
 from salesmart.sources.extracts import read_extract, read_role_grants, source_path
 from salesmart.sources.schemas import RAW_SCHEMAS
 from salesmart.sources.warehouse import Warehouse
@@ -457,3 +459,16 @@ def crm_erp_customer_conflicts(spark: SparkSession, source_dir: str) -> DataFram
     """Customers on whom the CRM and ERP extracts disagree."""
     cleaned = _ctx(spark, source_dir).silver
     return quality.crm_erp_customer_conflicts(cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"])
+
+
+def churn_risk_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit and store a churn model on what was known 30 days ago, then score customers with the stored one."""
+    sales = risk_changes.known_customers_sales(_ctx(spark, source_dir).star.fact_sales)
+    path = scratch_path(spark, "churn-model")
+    risk_changes.store_model(churn.ChurnRun(risk_changes.sales_before(sales)), path)
+    return risk_changes.churn_risk_changes(sales, *risk_changes.load_model(spark, path))
+
+
+def customer_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's expected sales of the next year, and a test on the last one."""
+    return customer_value.customer_value_forecast(_ctx(spark, source_dir).star.fact_sales)
