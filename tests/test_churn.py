@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.plans import churn
+from salesmart.plans import churn, risk_changes
+from salesmart.sources.warehouse import Warehouse
 
 
 def _fact(spark, rows):
@@ -184,3 +186,75 @@ def test_cut_points_are_exact_with_a_value_that_most_rows_share(spark, hot):
     ordered = sorted(values)
     assert churn.exact_cut_points(df, "v") == [ordered[-(-k * len(values) // 5) - 1] for k in range(1, 5)]
     assert churn.exact_cut_points(df.where("v IS NULL"), "v") == []
+
+
+def test_whole_job_replaces_the_score_table_and_writes_a_headed_file(spark, tmp_path):
+    labels = _labels(spark)
+    run = churn.ChurnRun(labels, forest_depth=3, trees=5)
+    run.labels = labels
+    wh = Warehouse(spark, str(tmp_path))
+    wh.replace(spark.range(3), "gold", "customer_churn_scores")
+    churn.run_churn_scores(run, wh)
+    stored = wh.read("gold", "customer_churn_scores")
+    assert stored.columns == churn.SCORE_COLUMNS and stored.count() == labels.count()
+    files = list(Path(tmp_path, "exports", "churn_scores").glob("*/*.csv"))
+    assert files and all(file.read_text().startswith(",".join(churn.SCORE_COLUMNS) + "\n") for file in files)
+    written = spark.read.schema(stored.schema).option("header", True).csv([str(file) for file in files])
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, stored.collect()))
+    assert wh.read("churn", "feature_importance").count() == 3
+    assert wh.read("churn", "selected_model").first()["model"] == run.best_model
+
+
+def test_importances_are_ranked_before_they_are_rounded(spark):
+    rows = [("tenure_days", 0.2504), ("frequency", 0.2501), ("monetary", 0.4995)]
+    ranked = churn.feature_importance(spark.createDataFrame(rows, "feature string, importance double"))
+    assert [tuple(r) for r in ranked.orderBy("rank").collect()] == [("monetary", 0.5, 1), ("tenure_days", 0.25, 2), ("frequency", 0.25, 3)]
+    tied = churn.feature_importance(spark.createDataFrame([("monetary", 0.5), ("frequency", 0.5)], "feature string, importance double"))
+    assert [r.feature for r in tied.orderBy("rank").collect()] == ["frequency", "monetary"]
+
+
+@pytest.mark.parametrize(("logistic", "forest", "best"), [
+    (0.8, 0.8, "logistic_regression"), (0.8, 0.80001, "random_forest"), (0.9, 0.8, "logistic_regression"), (None, None, "logistic_regression"),
+])
+def test_equal_models_leave_the_logistic_one(spark, logistic, forest, best):
+    aucs = spark.createDataFrame([("random_forest", 9, forest), ("logistic_regression", 9, logistic)], "model string, n_test long, auc double")
+    assert [r.model for r in churn.select_best_model(aucs).collect()] == [best]
+
+
+def test_risk_summary_by_band_and_country(spark):
+    rows = [(1, 1, 0.9, "High Risk", Decimal(10)), (2, 0, 0.7, "High Risk", Decimal(5)), (3, 0, 0.1, "Low Risk", Decimal(1)), (None, 1, 0.8, "High Risk", Decimal(2))]
+    scores = spark.createDataFrame(rows, "customer_key long, churned int, churn_probability double, risk_segment string, monetary decimal(20,2)")
+    customers = spark.createDataFrame([(1, "Germany"), (2, "Germany"), (3, "Germany")], "customer_key long, country string")
+    found = {(r[0], r[1]): r[2:] for r in churn.churn_risk_summary(scores, customers).collect()}
+    assert found == {
+        ("High Risk", "Germany"): (2, 0.5, pytest.approx(0.8), Decimal(15)),
+        ("High Risk", None): (1, 1.0, 0.8, Decimal(2)),
+        ("Low Risk", "Germany"): (1, 0.0, 0.1, Decimal(1)),
+    }
+
+
+def _sales(spark):
+    """Made-up orders of 120 customers; every third one stopped long ago, and the last one has just begun."""
+    rng, rows, last = random.Random(11), [], dt.date(2024, 12, 31)
+    for customer in range(120):
+        end = last - dt.timedelta(200 if customer % 3 == 0 else 0)
+        for i in range(1 if customer % 3 == 0 else rng.randint(3, 9)):
+            rows.append((f"{customer}-{i}", 1, customer, end - dt.timedelta(rng.randint(0, 80) if i else 0), None, None, Decimal(rng.randint(5, 90)), 1, None))
+    return _fact(spark, [*rows, ("new", 1, 120, last - dt.timedelta(5), None, None, Decimal(9), 1, None)])
+
+
+@pytest.mark.parametrize("model", churn.MODELS)
+def test_stored_model_scores_as_the_fitted_one(spark, tmp_path, model):
+    sales = _sales(spark)
+    run = churn.ChurnRun(risk_changes.sales_before(sales), forest_depth=3, trees=5)
+    run.best_model = model
+    risk_changes.store_model(run, str(tmp_path / "model"))
+    name, fitted = risk_changes.load_model(spark, str(tmp_path / "model"))
+    assert name == model
+    found = {r.customer_key: r for r in risk_changes.churn_risk_changes(sales, name, fitted).collect()}
+    before = {r.customer_key: r for r in run.scores.collect()}
+    assert len(found) == 121
+    assert {k: (r.probability_before, r.risk_before) for k, r in found.items() if r.probability_before is not None} == {
+        k: (r.churn_probability, r.risk_segment) for k, r in before.items()
+    }
+    assert found[120].probability_before is None and found[120].risk_before is None and found[120].risk_now is not None

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from salesmart import jobs
-from salesmart.plans import churn, customer_keys, erasure, refresh
+from salesmart.plans import churn, customer_keys, erasure, guarded, refresh
 from salesmart.plans.layers import DEFAULT_AS_OF
 from salesmart.sources.extracts import SchemaMismatch, read_extract
 from salesmart.sources.schemas import RAW_SCHEMAS
@@ -137,3 +137,20 @@ def test_versions_of_earlier_runs_are_named_but_kept(spark):
 def test_churn_rate_without_customers(spark):
     labels = spark.createDataFrame([], "customer_key long, churned int, complete boolean")
     assert tuple(churn.churn_rate(labels).first()) == (0, 0, None, 0)
+
+
+def test_damaged_delivery_leaves_the_good_table(spark, parquet_shop):
+    wh = Warehouse(spark)
+    refresh.complete_refresh(spark, wh, parquet_shop, DEFAULT_AS_OF)
+    delivered = {name: read_extract(spark, os.path.join(parquet_shop, f"{name}.parquet"), name) for name in RAW_SCHEMAS}
+    # One of six customers is gone, and one of two locations; order numbers differ in case only.
+    delivered["crm_cust_info"] = delivered["crm_cust_info"].where("cst_id != '2'")
+    delivered["erp_loc_a101"] = delivered["erp_loc_a101"].where("cid != 'AW-001'")
+    delivered["crm_sales_details"] = delivered["crm_sales_details"].selectExpr("lower(sls_ord_num) sls_ord_num", "* EXCEPT (sls_ord_num)")
+    for known, missing in ((6, 1), (5, 0)):
+        found = {r.table_name: tuple(r)[1:] for r in guarded.guarded_refresh(wh, delivered, DEFAULT_AS_OF, max_missing=0.2).collect()}
+        assert found["crm_cust_info"] == (known, missing, False, 7)
+        assert found["erp_loc_a101"] == (2, 1, True, 2)
+        assert found["crm_sales_details"] == (5, 0, False, 6)
+        assert sorted(r.customer_id for r in wh.read("gold", "dim_customers").collect()) == [1, 3, 200, 201, 202]
+        assert wh.read("gold", "dim_customers").where("country = 'Germany'").count() > 0

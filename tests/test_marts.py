@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators.totals import running_totals
-from salesmart.plans import backtest, baskets, demand, migration, restatement
+from salesmart.plans import backtest, baskets, customer_value, demand, migration, restatement
 from salesmart.plans.silver import SALES_COLUMNS
 from tests.compare import normalized
 from tests.test_scenario import day, shop
@@ -140,3 +140,31 @@ MARTS = {
 @pytest.mark.parametrize("name", MARTS)
 def test_marts_of_the_small_shop(spark, shop, name):
     assert normalized(getattr(jobs, name)(spark, shop).collect()) == normalized(MARTS[name])
+
+
+def test_value_forecast_beats_repeating_the_year_and_ignores_the_tested_one(spark):
+    # Made-up customers who spend about the same every year, by chance more or less.
+    draw, rows, last = random.Random(3), [], dt.date(2024, 6, 30)
+    for customer in range(150):
+        for years in range(5):
+            for i in range(draw.randrange(0, 4)):
+                rows.append((customer, f"{customer}-{years}-{i}", last - dt.timedelta(365 * years + draw.randrange(365)), float(draw.randrange(1, 50) + customer)))
+    rows += [(999, "new", last, 80.0), (998, "unpriced", last, None), (None, "N", last, 5.0), (1, "undated", None, 5.0)]
+    found = {r.customer_key: r for r in customer_value.customer_value_forecast(_fact(spark, rows)).collect()}
+    spent = lambda c, ago: sum(a or 0 for k, _, d, a in rows if k == c and d and (last - d).days // 365 == ago)
+    known = {c for c, _, d, _ in rows if c is not None and d}
+    assert set(found) == known
+    assert all(float(r.sales_last_year) == spent(c, 0) and r.forecast_next_year >= 0 for c, r in found.items())
+    tested = {c: r.predicted_last_year for c, r in found.items() if r.predicted_last_year is not None}
+    assert 999 not in tested and 998 not in tested
+    assert sum((p - spent(c, 0)) ** 2 for c, p in tested.items()) < sum((spent(c, 1) - spent(c, 0)) ** 2 for c in tested)
+    later = [(c, o, d, a if a is None or not d or (last - d).days >= 365 else a * 9) for c, o, d, a in rows]
+    changed = {r.customer_key: r.predicted_last_year for r in customer_value.customer_value_forecast(_fact(spark, later)).collect()}
+    assert {c: p for c, p in changed.items() if p is not None} == pytest.approx(tested)
+
+
+def test_value_forecast_of_a_short_history_repeats_it(spark):
+    rows = [(1, "A", day("2024-01-01"), 5.0), (1, "B", day("2024-02-01"), 2.0)]
+    found = customer_value.customer_value_forecast(_fact(spark, rows)).collect()
+    assert [tuple(r) for r in found] == [(1, 7, None, 7.0)]
+    assert customer_value.customer_value_forecast(_fact(spark, rows).where("false")).count() == 0

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from salesmart import jobs
+from salesmart.plans import marts
 from salesmart.sources.schemas import RAW_SCHEMAS
 from tests.compare import normalized
 
@@ -102,6 +103,29 @@ EXPECTED = {
     "rfm_features": [(1, 293, 2, 6070, 695), (2, 4, 2, 40, 4), (None, 0, 1, 10, 0)],
     "churn_labels": [(1, 293, 2, 6070, 695, 1, True), (2, 4, 2, 40, 4, 0, True), (None, 0, 1, 10, 0, 0, True)],
     "churn_rate": [(3, 1, 33.3, 0)],
+    "executive_summary": [
+        ("year_country", 2024, "Germany", 6040, 1, 1, 3, 6040),
+        ("year_country", 2025, "Germany", 30, 1, 1, 1, 30),
+        ("year_country", 2025, "United States", 20, 1, 1, 1, 20),
+        ("year_country", 2025, None, 10, 1, 0, 1, 10),
+        ("year", 2024, None, 6040, 1, 1, 3, 6040),
+        ("year", 2025, None, 60, 3, 2, 3, 20),
+        ("all", None, None, 6100, 4, 2, 6, 1525),
+    ],
+    "monthly_sales_time_intelligence": [
+        (2024, 1, 6040, 1, 6040, None, None, None, None),
+        (2024, 2, 0, 0, 6040, 6040, None, -1.0, None),
+        *[(2024, month, 0, 0, 6040, 0, None, None, None) for month in range(3, 13)],
+        (2025, 1, 0, 0, 0, 0, 6040, None, -1.0),
+        (2025, 2, 30, 1, 30, 0, 0, None, None),
+        (2025, 3, 0, 0, 30, 30, 0, -1.0, None),
+        *[(2025, month, 0, 0, 30, 0, 0, None, None) for month in range(4, 12)],
+        (2025, 12, 30, 2, 60, 0, 0, None, None),
+    ],
+    "top_products_per_category": [
+        ("Bikes", 1, 1, "Road bike", 6000, 1.0, (6000 - 500.5) / 6000),
+        ("Accessories", 1, 2, "Helmet", 90, 1.0, (90 - 4 * 10) / 90),
+    ],
 }
 
 
@@ -118,3 +142,19 @@ def shop(spark, tmp_path_factory):
 def test_scenario(spark, shop, name):
     found = getattr(jobs, name)(spark, shop).collect()
     assert normalized(found) == normalized(EXPECTED[name])
+
+
+def test_calendar_covers_whole_years(spark, shop):
+    days = {r.date: tuple(r) for r in jobs.date_dimension(spark, shop).collect()}
+    assert (min(days), max(days), len(days)) == (day("2024-01-01"), day("2025-12-31"), 366 + 365)
+    assert days[day("2024-02-29")] == (20240229, day("2024-02-29"), 2024, 1, 2, "February", 29, 4, "Thursday", False)
+    assert days[day("2025-06-01")][-3:] == (7, "Sunday", True)
+
+
+def test_a_role_sees_the_lines_of_its_countries(spark, shop):
+    grants = spark.createDataFrame([("eu", " germany"), ("eu ", "Germany"), ("us", "United States"), ("eu", None)], "role string, country string")
+    lines = lambda role: sorted(r.order_number for r in marts.rows_for_role(*star, grants, role).collect())
+    star = jobs.fact_sales(spark, shop), jobs.dim_customers(spark, shop)
+    assert lines("eu") == ["SO1", "SO1", "SO2"]
+    assert lines(" us ") == ["SO3", "SO5"]
+    assert lines("nobody") == []
