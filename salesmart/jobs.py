@@ -15,8 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import (
-    approx, backtest, baskets, churn, customer_value, demand, layers, marts, migration, quality, refresh, reports, restatement,
-    risk_changes, silver,
+    approx, backtest, baskets, churn, customer_value, demand, layers, marts, migration, quality, recommendations, refresh, reports,
+    restatement, risk_changes, role_pages, silver,
 )
 from salesmart.plans.layers import DEFAULT_AS_OF
 from salesmart.runtime import scratch_path
@@ -238,6 +238,16 @@ def rows_for_role(spark: SparkSession, source_dir: str, role: str = DEFAULT_ROLE
     return marts.rows_for_role(c.star.fact_sales, c.star.dim_customers, read_role_grants(spark, source_dir), role)
 
 
+def publish_role_reports(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Write the report pages of every role; one row per role and page."""
+    c = _ctx(spark, source_dir)
+    scores, segments = c.churn.scores.select(*churn.SCORE_COLUMNS), churn.rfm_segmentation(c.churn.labels)
+    grants = read_role_grants(spark, source_dir)
+    return role_pages.publish_role_pages(
+        wh or Warehouse(spark), c.star.fact_sales, c.star.dim_customers, c.star.dim_products, scores, segments, grants, c.as_of
+    )
+
+
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _ctx(spark, source_dir)
     return marts.customer_360(c.star.dim_customers, c.report_customers, c.churn.scores, c.as_of)
@@ -472,3 +482,8 @@ def churn_risk_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's expected sales of the next year, and a test on the last one."""
     return customer_value.customer_value_forecast(_ctx(spark, source_dir).star.fact_sales)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products for every customer, and a test on the purchases of the last 90 days."""
+    return recommendations.product_recommendations(_ctx(spark, source_dir).star.fact_sales)

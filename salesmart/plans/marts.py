@@ -11,6 +11,8 @@ than n rows per map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,13 +129,16 @@ _LEVELS = {0: "year_country", 1: "year", 3: "all"}
 
 def executive_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales, orders, buyers, units and order value by (year, country), by year and overall."""
-    lines = with_customer_country(
-        dated_sales(fact).select(
-            F.year("order_date").alias("year"), "customer_key", _order_key().alias("_order"), "sales_amount", "quantity"
-        ),
-        customers,
+    return summary_by_year_and_country(with_customer_country(dated_sales(fact), customers))
+
+
+def summary_by_year_and_country(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The executive summary of lines that carry their customer's ``country``, one for each group of ``by``."""
+    lines = dated_sales(lines).select(
+        *by, F.year("order_date").alias("year"), "country", "customer_key", _order_key().alias("_order"), "sales_amount", "quantity"
     )
-    agg = lines.rollup("year", "country").agg(
+    levels = [[*by, "year", "country"], [*by, "year"], [*by]]
+    agg = lines.groupingSets(levels, *by, "year", "country").agg(
         F.grouping_id().alias("_gid"),
         F.sum("sales_amount").cast(TOTAL).alias("sales"),
         F.count_distinct("_order").alias("orders"),
@@ -144,6 +149,7 @@ def executive_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
         F.lit(_LEVELS[3])
     )
     return agg.select(
+        *by,
         level.alias("level"),
         "year",
         "country",

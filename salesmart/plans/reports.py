@@ -8,6 +8,8 @@ key pool into one NULL-key row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,9 +76,9 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     )
 
 
-def product_totals(fact: DataFrame) -> DataFrame:
+def product_totals(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     unit_price = F.try_divide(F.col("sales_amount").cast("decimal(18,4)"), F.col("quantity"))
-    return dated_sales(fact).groupBy("product_key").agg(
+    return dated_sales(fact).groupBy(*by, "product_key").agg(
         F.count_distinct(F.upper("order_number")).alias("total_orders"),
         F.count_distinct("customer_key").alias("total_customers"),
         F.sum("sales_amount").alias("total_sales"),
@@ -88,10 +90,11 @@ def product_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def report_products(fact: DataFrame, products: DataFrame, as_of) -> DataFrame:
+def report_products(fact: DataFrame, products: DataFrame, as_of, by: Sequence[str] = ()) -> DataFrame:
+    """Measures of each product, within each group of ``by`` if given."""
     as_of_date = F.lit(as_of).cast("date")
     dim = products.select(F.col("product_key").alias("_key"), "product_name", "category", "subcategory", "cost")
-    t = product_totals(fact)
+    t = product_totals(fact, by)
     t = t.join(dim, t["product_key"] == dim["_key"], "left")
     lifespan = M.months_between_completed(F.col("first_sale_date"), F.col("last_sale_date"))
     out = t.select(
@@ -100,7 +103,7 @@ def report_products(fact: DataFrame, products: DataFrame, as_of) -> DataFrame:
         M.months_between_completed(F.col("last_sale_date"), as_of_date).alias("recency_in_months"),
     )
     return out.select(
-        "product_key", "product_name", "category", "subcategory", "cost", "last_sale_date",
+        *by, "product_key", "product_name", "category", "subcategory", "cost", "last_sale_date",
         "recency_in_months",
         M.product_segment(F.col("total_sales")).alias("product_segment"),
         "lifespan", "total_orders", "total_sales", "total_quantity", "total_customers",

@@ -23,6 +23,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.runtime import hadoop_path, scratch_path
@@ -30,6 +31,7 @@ from salesmart.sources.schemas import RAW_SCHEMAS, SILVER_SCHEMAS
 
 LAYERS = ("bronze", "silver", "gold")
 _SUCCESS = "_SUCCESS"
+FOLDER = "folder"
 
 
 class TableNotFound(LookupError):
@@ -89,12 +91,16 @@ class Warehouse:
         stamps = [int(v[2:22]) for v in self._children(self.table_dir(layer, name)) if v[2:22].isdigit() and not v.startswith(f"v={'9' * 20}")]
         return max([time.time_ns(), *(s + 1 for s in stamps)])
 
-    def _write(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None, suffix: str) -> str:
+    def _write(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None, suffix: str, folders: str | None = None) -> str:
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         path = f"{self.table_dir(layer, name)}/v={self._next_stamp(layer, name):020d}-{uuid.uuid4().hex[:8]}{suffix}"
         self._written.add(path)
-        df.write.mode("errorifexists").parquet(path)
+        if folders:
+            df = df.withColumn(FOLDER, F.col(folders)).hint("rebalance", FOLDER)
+        df.write.mode("errorifexists").partitionBy(*[FOLDER] * bool(folders)).parquet(path)
+        if folders and not self._children(path):  # without rows there is no file yet to hold the columns
+            self.spark.createDataFrame([], df.schema).write.mode("append").parquet(path)
         if self.named:
             self._name(layer, name)
         return path
@@ -124,13 +130,15 @@ class Warehouse:
             fs.delete(p, True)
         return [path for path in old if path not in self._written]
 
-    def replace(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None = None) -> str:
+    def replace(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None = None, folders: str | None = None) -> str:
         """Fully replace a table with ``df``; the new content appears atomically.
 
         With ``schema`` the rows are written in that column order and type, so
-        the table keeps its declared schema whatever the producing plan.
+        the table keeps its declared schema whatever the producing plan.  With
+        ``folders`` the rows of each value of that column get a folder of their own,
+        named by an extra column ``folder``.
         """
-        return self._write(df, layer, name, schema, "")
+        return self._write(df, layer, name, schema, "", folders)
 
     def add(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None = None) -> str:
         """Add the rows of ``df`` to a table as one atomic version.
