@@ -3,14 +3,15 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here rows are range-partitioned and sorted on the ordering columns, each row's
 position inside its partition is recorded while the sorted data is written once
-as Parquet to the shared checkpoint folder, and a tiny table of per-partition
-row counts turns positions into global numbers.  The only full shuffle is the
+as Parquet to the shared checkpoint folder, and the row counts of the partitions
+turn positions into global numbers.  The only full shuffle is the
 range sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -56,9 +57,15 @@ def dense_sequence(
     stored = materialize(ranged, f"numbered-{name}")
     kept.unpersist()
 
+    if not group_by:
+        # One number per partition: a constant in the plan, so readers of the result need no join.
+        counts = dict(stored.groupBy(_PID).agg(F.count(F.lit(1))).collect())
+        before = accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=0)
+        offsets = F.split(F.lit(",".join(map(str, before))), ",").cast("array<long>")
+        return stored.select(*df.columns, (F.get(offsets, F.col(_PID)) + F.col(_POS) + 1).cast("long").alias(name))
+
     # One row per (partition, group) piece: how many rows it holds and where it
-    # starts.  At most partitions + groups rows: without groups that bound is
-    # the partition count; with groups it is checked before broadcasting.
+    # starts.  Their number is checked before broadcasting.
     keys = [_PID, *group_by]
     pieces = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_first"))
     before = Window.partitionBy(*[F.col(g) for g in group_by]).orderBy(_PID).rowsBetween(
@@ -70,7 +77,7 @@ def dense_sequence(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_offset"),
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
-    small = not group_by or fits_broadcast(offsets, max_broadcast_rows)
+    small = fits_broadcast(offsets, max_broadcast_rows)
     joined = stored.join(F.broadcast(offsets) if small else offsets, on=cond, how="inner")
     return joined.select(
         *df.columns,
