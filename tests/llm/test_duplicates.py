@@ -1,7 +1,9 @@
 """Repeated lines and similar documents against comparisons of all pairs."""
 
+import os
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +11,9 @@ import pytest
 from salesmart.llm import similar_documents as similar
 from salesmart.llm.graph import components
 from salesmart.llm.line_dedup import drop_repeated_lines, remove_repeated_lines, words_apart
+from salesmart.llm.shared_keys import shared_keys
 from salesmart.llm.signature_tree import SignatureTree
+from salesmart.runtime import shared_dir
 
 
 def groups(nodes, links) -> dict:
@@ -178,3 +182,29 @@ def test_texts_that_share_an_id_link_their_groups(spark, texts):
     assert sorted(((r.doc_id or 0), r.component_id) for r in found.collect()) == [
         (0, None), (1, 1), (5, 1), (5, 1), (9, 1), (9, 1), (12, 12), (13, 13),
     ]
+
+
+def stored_tables(spark) -> set:
+    folder = shared_dir(spark).removeprefix("file:")
+    return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+
+def test_repeated_lines_leave_one_stored_table(spark, documents):
+    before = stored_tables(spark)
+    remove_repeated_lines(documents)
+    assert [name.split("-")[1] for name in stored_tables(spark) - before] == ["removed"]
+
+
+def test_shared_keys(spark):
+    rnd = random.Random(4)
+    pool = [rnd.randrange(-(1 << 63), 1 << 63) for _ in range(3000)]
+    rows = [(i // 2, rnd.choices(pool, k=rnd.randint(0, 12))) for i in range(600)]  # an owner may have two rows
+    owners = defaultdict(set)
+    for owner, keys in rows:
+        for key in keys:
+            owners[key].add(owner)
+    found = defaultdict(set)
+    for r in shared_keys(spark.createDataFrame(rows, "owner long, keys array<long>").repartition(5), "keys", "owner").collect():
+        found[r.key, r.first].add(r.owner)
+    assert all(first == min(group) for (_, first), group in found.items())
+    assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in owners.values() if len(g) > 1)
