@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.graph import components
 from salesmart.llm.placement import slices_of_text, small_side
+from salesmart.llm.shared_keys import shared_keys
 from salesmart.llm.signature_tree import SignatureTree
-from salesmart.runtime import materialize
+from salesmart.runtime import materialize, materialize_alone
 
 #: A task compares so many sets at most in one tree; larger blocks are split.
 TASK_SETS = 10_000
@@ -140,9 +141,13 @@ def keep_one_of_each_group(documents: DataFrame, words_per_shingle: int = 5, per
 
     Of rows that share a ``doc_id`` one stays.  Rows without one all stay.
     """
-    groups = similar_documents(documents, words_per_shingle, percent).where("doc_id IS NOT NULL")
-    gone = groups.groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count("*").alias("n")).where("least != doc_id OR n > 1")
-    gone = materialize(gone.select(F.col("doc_id").alias("gone"), F.expr("least = doc_id").alias("repeated")), "similar-documents")
+
+    def others() -> DataFrame:
+        groups = similar_documents(documents, words_per_shingle, percent).where("doc_id IS NOT NULL")
+        found = groups.groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count("*").alias("n")).where("least != doc_id OR n > 1")
+        return found.select(F.col("doc_id").alias("gone"), F.expr("least = doc_id").alias("repeated"))
+
+    gone = materialize_alone(documents.sparkSession, others, "similar-documents")
     stay = documents.join(small_side(gone), documents["doc_id"] == gone["gone"], "left_anti")
     repeated = gone.where("repeated")
     if repeated.isEmpty():
@@ -172,10 +177,7 @@ def _keys_of_sets(documents: DataFrame, words_per_shingle: int, percent: int) ->
 
 def _neighbours(nodes: DataFrame) -> DataFrame:
     """Edges (``a``, ``b``) that connect every two sets with an equal part, directly or through a third."""
-    parts = nodes.select("node", F.explode("part_keys").alias("part"))
-    hubs = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("part", "hub")
-    hubs = materialize(hubs, "equal-parts")
-    return parts.join(small_side(hubs), "part").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    return shared_keys(nodes, "part_keys", "node").where("owner != first").select(F.col("owner").alias("a"), F.col("first").alias("b")).distinct()
 
 
 def _links_in_blocks(documents: DataFrame, blocks: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:

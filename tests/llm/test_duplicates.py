@@ -195,6 +195,12 @@ def test_repeated_lines_leave_one_stored_table(spark, documents):
     assert [name.split("-")[1] for name in stored_tables(spark) - before] == ["removed"]
 
 
+def test_similar_documents_leave_one_stored_table(spark, documents):
+    before = stored_tables(spark)
+    similar.keep_one_of_each_group(documents)
+    assert [name.split("-")[1] for name in stored_tables(spark) - before] == ["similar"]
+
+
 def test_shared_keys(spark):
     rnd = random.Random(4)
     pool = [rnd.randrange(-(1 << 63), 1 << 63) for _ in range(3000)]
