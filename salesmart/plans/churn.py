@@ -36,6 +36,7 @@ TEST_SHARE = 0.25
 SEED = 42
 FOREST_TREES = 200
 FOREST_DEPTH = 8
+SCORING_TASKS_PER_CORE = 3
 FEATURES = ["frequency", "monetary", "tenure_days"]
 Z_FEATURES = {"frequency": "frequency_z", "monetary": "monetary_z", "tenure_days": "tenure_z"}
 MODELS = ["logistic_regression", "random_forest"]
@@ -62,13 +63,23 @@ def snapshot_date(fact: DataFrame):
 
 
 def rfm_features(fact: DataFrame) -> DataFrame:
-    """Recency, frequency, monetary value and tenure per customer key, undated lines included."""
-    snap = F.lit(snapshot_date(fact)).cast("date")
-    return fact.groupBy("customer_key").agg(
-        F.datediff(snap, F.max("order_date")).cast("int").alias("recency_days"),
+    """Recency, frequency, monetary value and tenure per customer key, undated lines included.
+
+    The fact is read once; the snapshot date is the latest of the customers' last dates.
+    """
+    totals = materialize(fact.groupBy("customer_key").agg(
+        F.min("order_date").alias("first"),
+        F.max("order_date").alias("last"),
         F.count_distinct(F.upper("order_number")).alias("frequency"),
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast(TOTAL).alias("monetary"),
-        F.datediff(snap, F.min("order_date")).cast("int").alias("tenure_days"),
+    ), "customer-totals")
+    snap = F.lit(totals.agg(F.max("last")).first()[0]).cast("date")
+    return totals.select(
+        "customer_key",
+        F.datediff(snap, "last").cast("int").alias("recency_days"),
+        "frequency",
+        "monetary",
+        F.datediff(snap, "first").cast("int").alias("tenure_days"),
     )
 
 
@@ -214,14 +225,18 @@ def _unscaled() -> list[Column]:
 
 
 def fit_forest(split: DataFrame, weights: DataFrame, max_depth: int = FOREST_DEPTH, trees: int = FOREST_TREES):
-    """Weighted random forest on unscaled features; one third of the features per split."""
+    """Weighted random forest on unscaled features; one third of the features per split.
+
+    Each row's place in every tree is kept between levels, so that a level costs the same
+    at any depth.
+    """
     wcol, _ = _weight_column(weights)
     train = split.where(~F.col("is_test")).select(
         *_unscaled(), F.col("churned").cast("double").alias("label"), wcol.alias("w")
     )
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="w", numTrees=trees, maxDepth=max_depth,
-        featureSubsetStrategy="onethird", seed=SEED,
+        featureSubsetStrategy="onethird", seed=SEED, cacheNodeIds=True,
     )
     return rf.fit(_assembled(train, [f"x_{c}" for c in FEATURES]))
 
@@ -243,12 +258,14 @@ def feature_importance(importances: DataFrame) -> DataFrame:
 def score(model_name: str, fitted: Fitted, df: DataFrame) -> DataFrame:
     """``df`` plus ``p``, the unrounded class-1 probability of the named model.
 
-    The logistic model reads standardised features, the forest unscaled ones.
+    The logistic model reads standardised features, the forest unscaled ones.  Its many
+    trees cost far more than moving the few columns, so all cores take an equal share.
     """
     if model_name == "logistic_regression":
         model, inputs, names = fitted.logistic, fitted.scaler.columns(), list(Z_FEATURES.values())
     else:
         model, inputs, names = fitted.forest, _unscaled(), [f"x_{c}" for c in FEATURES]
+        df = df.repartition(SCORING_TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
     scored = model.transform(_assembled(df.select("*", *inputs), names))
     return scored.select(*df.columns, vector_to_array("probability")[1].alias("p"))
 

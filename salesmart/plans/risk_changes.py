@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans import churn
+from salesmart.runtime import materialize
 
 DAYS = 30
 
 
 def known_customers_sales(fact: DataFrame) -> DataFrame:
-    return fact.where("order_date IS NOT NULL AND customer_key IS NOT NULL")
+    """What scoring needs of the dated lines of known customers, stored as several steps read it."""
+    known = fact.where("order_date IS NOT NULL AND customer_key IS NOT NULL")
+    return materialize(known.select("order_number", "customer_key", "order_date", "sales_amount"), "known-sales")
 
 
 def sales_before(sales: DataFrame, days: int = DAYS) -> DataFrame:

@@ -258,3 +258,18 @@ def test_stored_model_scores_as_the_fitted_one(spark, tmp_path, model):
         k: (r.churn_probability, r.risk_segment) for k, r in before.items()
     }
     assert found[120].probability_before is None and found[120].risk_before is None and found[120].risk_now is not None
+
+
+def test_sales_are_read_once_for_features_and_risk_changes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        read.add(1)
+        return day
+
+    rows = [(f"SO{i}", i % 3, dt.date(2025, 1, 1 + i), 10) for i in range(20)]
+    fact = spark.createDataFrame(rows, "order_number string, customer_key long, order_date date, sales_amount int")
+    fact = fact.withColumn("order_date", F.udf(counted, "date").asNondeterministic()("order_date"))
+    assert len(churn.rfm_features(fact).collect()) == 3 and read.value == 20
+    sales = risk_changes.known_customers_sales(fact)
+    assert risk_changes.sales_before(sales, 5).count() == 15 and sales.count() == 20 and read.value == 40
