@@ -23,8 +23,10 @@ MERGED_COLUMNS = [*S.SALES_COLUMNS, "load_ts"]
 MERGED_TABLE = "crm_sales_details_merged"
 
 
-def _line_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_ko", F.upper("sls_ord_num")).withColumn("_kp", F.upper("sls_prd_key"))
+def _keyed(df: DataFrame) -> DataFrame:
+    """The lines that have a line key, with its two parts."""
+    keyed = df.withColumn("_ko", F.upper("sls_ord_num")).withColumn("_kp", F.upper("sls_prd_key"))
+    return keyed.where(F.col("_ko").isNotNull() & F.col("_kp").isNotNull())
 
 
 def merge_latest(*parts: DataFrame) -> DataFrame:
@@ -33,18 +35,19 @@ def merge_latest(*parts: DataFrame) -> DataFrame:
     key are not merged.
 
     The latest load_ts per key is a partially aggregated maximum joined back to
-    the lines, so a key repeated many times never gathers in one task.
+    the lines, so a key repeated many times never gathers in one task.  The line key
+    stays until repeats are gone: they meet where the join has put them.
     """
     lines = None
     for p in parts:
         p = p.select(*MERGED_COLUMNS)
         lines = p if lines is None else lines.unionByName(p)
-    keyed = _line_key(lines).where(F.col("_ko").isNotNull() & F.col("_kp").isNotNull())
+    keyed = _keyed(lines)
     latest = keyed.groupBy(F.col("_ko").alias("_lo"), F.col("_kp").alias("_lp")).agg(F.max("load_ts").alias("_lt"))
     joined = keyed.join(
         latest, (keyed["_ko"] == latest["_lo"]) & (keyed["_kp"] == latest["_lp"]) & (keyed["load_ts"] == latest["_lt"])
     )
-    return joined.select(*MERGED_COLUMNS).distinct()
+    return joined.select("_ko", "_kp", *MERGED_COLUMNS).distinct().select(*MERGED_COLUMNS)
 
 
 def upsert_sales(wh: Warehouse, landed_raw: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def upsert_sales(wh: Warehouse, landed_raw: DataFrame) -> DataFrame:
     read or rewritten.  Readers resolve which lines of a key are the latest, so a
     repeated, reordered or interrupted batch ends in the same table.
     """
-    wh.add(merge_latest(S.clean_sales(landed_raw, keep_load_ts=True)), "silver", MERGED_TABLE)
+    wh.add(_keyed(S.clean_sales(landed_raw, keep_load_ts=True)).select(*MERGED_COLUMNS), "silver", MERGED_TABLE)
     return read_merged_sales(wh)
 
 
@@ -62,11 +65,12 @@ def compact_merged_sales(wh: Warehouse) -> DataFrame:
     """Replace the added batches by their merged content, which stays the same.
 
     Run now and then, while no batch is being added, so that readers have fewer
-    outdated lines to resolve.
+    outdated lines to resolve.  Returns the stored lines, which need no more merging.
     """
-    if wh.exists("silver", MERGED_TABLE):
-        wh.replace(read_merged_sales(wh), "silver", MERGED_TABLE)
-    return read_merged_sales(wh)
+    if not wh.exists("silver", MERGED_TABLE):
+        return read_merged_sales(wh)
+    wh.replace(read_merged_sales(wh), "silver", MERGED_TABLE)
+    return wh.read("silver", MERGED_TABLE)
 
 
 def read_merged_sales(wh: Warehouse) -> DataFrame:

@@ -134,3 +134,12 @@ def test_refresh_finds_late_tied_and_repeated_lines_and_recovers_from_a_stop(spa
     wh.replace(wh.read("silver", "crm_sales_details").limit(10), "silver", "crm_sales_details")
     incremental.incremental_refresh(spark, wh, f"{root}/all", "2026-01-01")
     assert_equal()
+
+
+def test_merged_lines_are_not_moved_again(spark):
+    lines = S.clean_sales(_raw(spark, BATCHES[0]), keep_load_ts=True)
+    plan = incremental.merge_latest(lines.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("Exchange")
+    wh = _warehouse(spark)
+    incremental.upsert_sales(wh, _raw(spark, BATCHES[0]))
+    assert "Exchange" not in incremental.compact_merged_sales(wh)._jdf.queryExecution().executedPlan().toString()
