@@ -27,8 +27,9 @@ def line_versions(sales: DataFrame) -> DataFrame:
     landings = lines.groupBy(*keys).agg(F.max("load_ts").alias("load_ts"))
     following = F.lead("month").over(Window.partitionBy(*keys[:2]).orderBy("month"))
     landings = landings.withColumn("known_until", following)
-    latest = lines.join(landings, [*keys, "load_ts"]).withColumnRenamed("month", "known_from")
-    return latest.select(*SALES_COLUMNS, "known_from", "known_until").distinct()
+    # Repeats meet where the join has put them, so long as its keys are among the columns.
+    latest = lines.join(landings, [*keys, "load_ts"]).distinct().withColumnRenamed("month", "known_from")
+    return latest.select(*SALES_COLUMNS, "known_from", "known_until")
 
 
 def monthly_sales_restatement(sales: DataFrame) -> DataFrame:

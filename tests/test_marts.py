@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.operators.totals import running_totals
 from salesmart.plans import backtest, baskets, customer_value, demand, migration, restatement
-from salesmart.plans.silver import SALES_COLUMNS
+from salesmart.plans.silver import SALES_COLUMNS, clean_sales
+from salesmart.sources.schemas import RAW_SCHEMAS
 from tests.compare import normalized
 from tests.test_scenario import day, shop
 
@@ -168,3 +169,10 @@ def test_value_forecast_of_a_short_history_repeats_it(spark):
     found = customer_value.customer_value_forecast(_fact(spark, rows)).collect()
     assert [tuple(r) for r in found] == [(1, 7, None, 7.0)]
     assert customer_value.customer_value_forecast(_fact(spark, rows).where("false")).count() == 0
+
+
+def test_known_lines_are_not_moved_again(spark):
+    made_up = ("SO1", "BK-1", "11", "20250301", "20250305", "20250310", "10", "1", "10", dt.datetime(2025, 3, 1))
+    lines = clean_sales(spark.createDataFrame([made_up], RAW_SCHEMAS["crm_sales_details"]), keep_load_ts=True)
+    plan = restatement.line_versions(lines.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("Exchange")
