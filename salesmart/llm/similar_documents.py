@@ -59,7 +59,7 @@ def shingle_sets(texts: list[str], words_per_shingle: int) -> list[np.ndarray]:
 
 
 def _partitions(size: int, percent: int) -> Iterator[tuple[int, int]]:
-    """How many parts a set of ``size`` is cut into, and how many of them are spare.
+    """How many parts a set of ``size`` is cut into, and how many of them it can spare.
 
     Sizes fall into bands.  A set is cut once for each band that holds a similar set
     of its size or more, so that two similar sets are cut alike in the band of the
@@ -69,17 +69,18 @@ def _partitions(size: int, percent: int) -> Iterator[tuple[int, int]]:
     while size and low < 100 * size // percent:
         if high >= size:
             differing = 2 * high * (100 - percent) // (100 + percent)
-            spare = differing // 5 + 2
+            n_parts = differing + 3 + differing // 5
             if differing:
-                yield differing + 1 + spare, spare
+                yield n_parts, n_parts - 1 - (size + high) * (100 - percent) // (100 + percent)
         low, high = high, high + high // 4 + 1
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's parts; two different sets that are similar have one in common.
 
-    With so many spare parts, similar sets have one equal part more than that.  Empty
-    parts tell nothing, so they only count for a set that has more of them.
+    Similar sets have more equal parts than either can spare, so each leaves out its spare
+    ones, the smallest first: the largest equal part stays in both.  A part of one
+    shingle would bring together all texts with some common phrase.
     """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)])
     found = [np.empty(0, np.uint64)]
@@ -88,8 +89,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         ends = np.concatenate([[0], np.searchsorted(shingles, starts), [len(shingles)]])
         keys = sums[ends[1:]] - sums[ends[:-1]]
         keys = (keys ^ (np.arange(n_parts, dtype=np.uint64) + np.uint64(n_parts << 32))) * np.uint64(0x9E3779B97F4A7C15)
-        filled = ends[1:] > ends[:-1]
-        found.append(keys[filled] if n_parts - filled.sum() <= spare else keys)
+        found.append(keys[np.lexsort((keys, np.diff(ends)))[spare:]])
     return np.concatenate(found)
 
 

@@ -175,6 +175,14 @@ def test_similar_sets_have_an_equal_part(percent):
         assert len(common) or np.array_equal(one, other)
 
 
+def test_a_common_phrase_brings_no_sets_together():
+    rnd = np.random.default_rng(8)
+    phrase = np.uint64(1 << 62)
+    sets = [np.union1d(rnd.integers(0, 1 << 64, 600, dtype=np.uint64), phrase) for _ in range(300)]
+    keys = np.concatenate([np.unique(similar.part_keys(s, 80)) for s in sets])
+    assert len(np.unique(keys)) == len(keys)
+
+
 def test_texts_that_share_an_id_link_their_groups(spark, texts):
     near = texts[21].replace(" ", " altered ", 1)
     rows = [(1, texts[20]), (5, texts[20]), (5, texts[21]), (9, near), (9, near), (12, texts[30]), (None, near), (13, None)]

@@ -1,12 +1,15 @@
 """The numbering and join operators against plain Spark equivalents, on made-up
 rows with NULL keys, repeated keys and one key holding most rows."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import left_lookup
 from salesmart.operators.numbering import dense_sequence
+from salesmart.runtime import DELETE_SHUFFLED, materialize
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +64,14 @@ def test_dense_sequence_matches_row_number(spark, groups, max_broadcast_rows):
     stats = got.groupBy(*groups).agg(F.min("n"), F.max("n"), F.count("n"), F.count_distinct("n")).collect()
     for r in stats:
         assert r[-4] == 1 and r[-3] == r[-2] == r[-1]
+
+
+def test_stored_tables_leave_no_shuffled_rows(spark):
+    files = lambda: {f for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before, setting = files(), spark.conf.get(DELETE_SHUFFLED)
+    stored = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    until = time.monotonic() + 10
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before and stored.count() == 7
+    assert spark.conf.get(DELETE_SHUFFLED) == setting
