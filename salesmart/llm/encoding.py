@@ -19,11 +19,14 @@ import numpy as np
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PARTS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
+#: The tokenizer gets at most so many texts in one call.
+AT_ONCE = 20
+
 
 class ByteLevelEncoder:
     """Ids as a ``tokenizers`` file gives them for whole texts, without added special tokens."""
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, max_words: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
         from tokenizers import Tokenizer
 
@@ -44,15 +47,16 @@ class ByteLevelEncoder:
             used = set(chain.from_iterable(parts))
             new = used.difference(self._known)
             if len(self._known) + len(new) > self._max_words:
-                self._known.clear()
-                new = used
+                self._known = {w: self._known[w] for w in used.difference(new)}  # common words are among them
             self._learn(new)
             ids = self._known.__getitem__
             found += [np.frombuffer(b"".join(map(ids, p)), "<u4") for p in parts]
         return found
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, "<u4") for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """The ids of each text, few texts at a time: what the tokenizer returns takes many times their size."""
+        parts = (texts[at : at + AT_ONCE] for at in range(0, len(texts), AT_ONCE))
+        return [np.array(x.ids, "<u4") for part in parts for x in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _learn(self, new: set[str]) -> None:
         """Encode words that follow one space many at a time, a line break between them: it stays a token of its own."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.encoding import encoder
+from salesmart.llm.placement import slices_of_text
 from salesmart.runtime import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -37,7 +39,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
-        for rows in batches:
+        for rows in chain.from_iterable(map(slices_of_text, batches)):
             pieces = []
             for doc_id, ids in zip(rows.column("doc_id").to_pylist(), words.encode(rows.column("text").to_pylist())):
                 ids = np.concatenate([ids, end])

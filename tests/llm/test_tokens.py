@@ -29,6 +29,20 @@ def test_encoder_gives_the_librarys_ids(texts, max_words):
     assert [g.tolist() for g in got] == library_ids(BYTES, asked)
 
 
+def test_encoder_hands_the_tokenizer_little_text_at_once():
+    encoder, sizes = ByteLevelEncoder(BYTES), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(sum(map(len, texts)))
+            return library.encode_batch_fast(texts, **options)
+
+    library, encoder._tokenizer = encoder._tokenizer, Watched()
+    text = "".join(f" word{i}" for i in range(50_000))
+    assert encoder.encode([text])[0].tolist() == library_ids(BYTES, [text])[0]
+    assert max(sizes) < 100_000
+
+
 def test_token_files_round_trip(spark, documents, texts, tmp_path):
     folder = f"file://{tmp_path}"
     files = write_token_files(documents, folder, BYTES, end_id=2, sequence_length=64)
